@@ -33,7 +33,7 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -60,9 +60,29 @@ def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
     return [tuple(_canon(r[i]) for i in idx) for r in rel.fetchall()]
 
 
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, f"{v:.2f}") if isinstance(v, float) else (1, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(b, float) and isinstance(a, (float, int)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
 def diff(spark_rows: list[tuple], duck_rows: list[tuple]) -> tuple[list, list]:
+    """Rows only in the first list and rows only in the second (floats compared with tolerance)."""
     a, b = Counter(spark_rows), Counter(duck_rows)
-    return list((a - b).elements()), list((b - a).elements())
+    extra, missing = list((a - b).elements()), list((b - a).elements())
+    if not extra or not missing or len(extra) != len(missing):
+        return extra, missing
+    extra.sort(key=_sort_key)
+    missing.sort(key=_sort_key)
+    if all(len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(extra, missing)):
+        return [], []
+    return extra, missing
 
 
 def assert_same(df, con, sql: str, limit: int = 5) -> int:

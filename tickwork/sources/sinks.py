@@ -45,5 +45,8 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def union_new_rows(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """Rows of new whose key is in no stored row (NULL keys never match)."""
-    stored_keys = stored.select(*key).filter(F.greatest(*[F.col(k).isNull() for k in key]) == F.lit(False)).distinct()
+    keyed = F.lit(True)
+    for k in key:
+        keyed = keyed & F.col(k).isNotNull()
+    stored_keys = stored.select(*key).filter(keyed).distinct()
     return new.join(stored_keys, key, "left_anti")
