@@ -3,15 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space, tabs and line breaks included.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends: space, tab, line feed, vertical tab, form feed, carriage return.
+_WHITE_SPACE = " \t\n\x0b\f\r"
 # A date typed as month/day/four-digit year, with one- or two-digit month and day.
 _MDY = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove white space at both ends."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove white space at both ends (a plain character trim, far cheaper than a regex)."""
+    return F.btrim(c, F.lit(_WHITE_SPACE))
 
 
 def norm(c: Column) -> Column:

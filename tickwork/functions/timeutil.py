@@ -4,11 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_DAY_MICROS = 86_400_000_000
+
+
+def _micros_of_day(ts: Column) -> Column:
+    whole = (F.hour(ts) * F.lit(3600) + F.minute(ts) * F.lit(60)).cast("long") * F.lit(1_000_000)
+    return whole + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """end - start in microseconds."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """end - start in microseconds, computed from the wall-clock fields, so the result never
+    depends on the session time zone (no daylight-saving jumps)."""
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    return days * F.lit(_DAY_MICROS) + _micros_of_day(end) - _micros_of_day(start)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -27,8 +35,15 @@ def whole_minutes(start: Column, end: Column) -> Column:
 
 
 def epoch_minutes(ts: Column) -> Column:
-    """Whole minutes since 1970-01-01 00:00, rounded down."""
-    return F.floor(micros_between(F.expr(_EPOCH), ts) / F.lit(60_000_000)).cast("long")
+    """Whole minutes since 1970-01-01 00:00, rounded down (integer arithmetic on date parts)."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * F.lit(1440) + (F.hour(ts) * F.lit(60) + F.minute(ts)).cast("long")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock value."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * F.lit(_DAY_MICROS) + _micros_of_day(ts)
 
 
 def plus_minutes(ts: Column, minutes: int) -> Column:

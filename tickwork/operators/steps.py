@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwork.functions.text import norm, strip_ws
-from tickwork.functions.timeutil import micros_between, seconds_between, whole_seconds
+from tickwork.functions.timeutil import epoch_micros, seconds_between, whole_seconds
 
 RUN = ["proc_name", "run_id"]
 
@@ -108,9 +108,8 @@ def approx_runs_per_proc_day(events: DataFrame, lg_k: int = 12) -> DataFrame:
 
 def _rank_key(started, jkey, run_ts):
     """Orders candidates: latest start first, then smaller jkey, then smaller run_ts."""
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
     return F.struct(started.alias("k_start"), (-jkey).alias("k_jkey"),
-                    (-micros_between(epoch, run_ts)).alias("k_run"), jkey.alias("jkey"), run_ts.alias("run_ts"))
+                    (-epoch_micros(run_ts)).alias("k_run"), jkey.alias("jkey"), run_ts.alias("run_ts"))
 
 
 def attempt_step_match(summary: DataFrame, attempts: DataFrame, rules: DataFrame, bucket: str = "hour") -> DataFrame:

@@ -141,7 +141,8 @@ occ AS (
 ),
 att AS (
   SELECT jkey, run_ts, started_at, ended_at, error_message, first_delivered_at, copies FROM (
-    SELECT *, row_number() OVER (PARTITION BY jkey, run_ts ORDER BY delivered_at) AS rn,
+    SELECT *, row_number() OVER (PARTITION BY jkey, run_ts ORDER BY delivered_at, ended_at IS NULL,
+        started_at NULLS FIRST, ended_at NULLS FIRST, error_message NULLS FIRST) AS rn,
       min(delivered_at) OVER (PARTITION BY jkey, run_ts) AS first_delivered_at,
       count(*) OVER (PARTITION BY jkey, run_ts) AS copies
     FROM run_attempts

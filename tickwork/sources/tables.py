@@ -56,11 +56,13 @@ def dedupe_attempts(raw_attempts: DataFrame) -> DataFrame:
     """One report per planned slot (jkey, run_ts).
 
     Redelivered copies differ only in delivered_at; the values of the copy
-    delivered first are kept. Aggregating a struct led by delivered_at keeps
-    this a single hash aggregate with map-side combining, so a slot
-    redelivered many times never gathers its copies in one place.
+    delivered first are kept. Should two copies arrive at the same instant, a
+    finished report wins over an unfinished one. Aggregating a struct led by
+    delivered_at keeps this a single hash aggregate with map-side combining,
+    so a slot redelivered many times never gathers its copies in one place.
     """
-    first = F.min(F.struct("delivered_at", "started_at", "ended_at", "error_message")).alias("f")
+    first = F.min(F.struct("delivered_at", F.col("ended_at").isNull().alias("open"),
+                           "started_at", "ended_at", "error_message")).alias("f")
     return (raw_attempts.groupBy("jkey", "run_ts")
             .agg(first, F.count(F.lit(1)).alias("copies"))
             .select("jkey", "run_ts", "f.started_at", "f.ended_at", "f.error_message",
