@@ -13,10 +13,9 @@ RAW_TABLES = ("job_rules", "holiday_list", "poll_ticks", "run_attempts", "outcom
 
 
 def data_dir(name: str) -> str:
-    """Folder of one test scale (sf0.001, sf0.01, sf0.1) or the dirty copy (odd)."""
+    """Folder of one test scale (sf0.001, sf0.01, sf0.1), or 'odd', the small copy with nulls,
+    repeated rows and repeated keys, which sits beside them."""
     root = os.environ["TEST_DATA_DIR"]
-    if name == "odd":
-        return os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "odd")
     return os.path.join(root, name)
 
 
