@@ -102,3 +102,18 @@ def test_running_and_missed_at_a_moment(spark):
     assert running == {1: False, 2: True, 3: False}
     missed = [(r.jkey, r.minutes_overdue) for r in runlog.missed_at(p, att, log, as_of).collect()]
     assert missed == [(1, 60)]
+
+
+def test_rebuild_diff_matches_set_arithmetic_and_never_queues_a_logged_slot(spark):
+    slot = "jkey long, run_ts timestamp_ntz"
+    t = lambda h: ts(f"2020-01-02 {h:02d}:00")
+    old = [(1, t(6)), (1, t(7)), (2, t(6)), (3, t(9))]
+    new = [(1, t(6)), (1, t(8)), (2, t(6)), (4, t(9))]
+    logged = [(1, t(6)), (3, t(9)), (3, t(9)), (9, t(1))]
+    got = runlog.rebuild_diff(spark.createDataFrame(old, slot), spark.createDataFrame(new, slot),
+                              spark.createDataFrame(logged, slot)).collect()
+    want = {}
+    for s in set(old) | set(new):
+        change = "kept" if s in old and s in new else ("added" if s in new else "removed")
+        want[s] = (change, s in old, s in new, s in logged, s in new and s not in logged)
+    assert {(r.jkey, r.run_ts): (r.change, r.in_old, r.in_new, r.logged, r.pending) for r in got} == want

@@ -90,3 +90,31 @@ def test_distinct_runs_sketch_is_exact_when_small_and_close_when_large(spark):
     got = {r.proc_name: (r.approx_runs, r.n_events) for r in steps.approx_runs_per_proc_day(ev).collect()}
     assert got["p_small"] == (49, 98) and got["p_one"] == (1, 2)
     assert abs(got["p_large"][0] - 20000) / 20000 < 0.05 and got["p_large"][1] == 40000
+
+
+def test_failure_forecast_beats_the_base_rate_on_held_out_runs(spark):
+    rnd = random.Random(5)
+    rates = {1: 0.02, 2: 0.6, 3: 0.95, 4: 0.1}
+    rows = []
+    for k, p in rates.items():
+        for i in range(600):
+            s = ts("2020-01-01 00:00") + dt.timedelta(hours=i)
+            rows.append((k, s, s, s + dt.timedelta(minutes=1), "boom" if rnd.random() < p else None))
+    # Rule 5 has no history at all; rule 4's latest run has not ended.
+    rows.append((5, ts("2020-01-26 03:00"), ts("2020-01-26 03:00"), ts("2020-01-26 03:01"), None))
+    rows.append((4, ts("2020-01-26 05:00"), ts("2020-01-26 05:00"), None, None))
+    rules_df = spark.createDataFrame([(k, f"rule {k}", "sp_a" if k < 3 else "sp_b") for k in range(1, 6)],
+                                     "jid long, title string, sp_name string")
+    cutoff = ts("2020-01-18 00:00")
+    got = runstats.failure_forecast(spark.createDataFrame(rows, ATT), rules_df, cutoff).collect()
+    held = [r for r in got if r.failed is not None]
+    assert {r.jkey for r in got} == {1, 2, 3, 4, 5}
+    assert all(r.run_ts >= cutoff for r in got)
+    assert [r.failed for r in got if r.jkey == 4 and r.run_ts == ts("2020-01-26 05:00")] == [None]
+    base = sum(r.failed for r in held) / len(held)
+    brier = sum((r.p_fail - r.failed) ** 2 for r in held) / len(held)
+    brier_base = sum((base - r.failed) ** 2 for r in held) / len(held)
+    assert brier < 0.8 * brier_base
+    by_rule = {r.jkey: r for r in got}
+    assert by_rule[3].predicted_fail and by_rule[2].predicted_fail and not by_rule[1].predicted_fail
+    assert by_rule[5].n_history == 0 and 0.1 < by_rule[5].p_fail < 0.95

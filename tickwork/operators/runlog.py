@@ -129,3 +129,23 @@ def batch_outcomes(due: DataFrame, attempts: DataFrame, tick: dt.datetime) -> Da
             .otherwise(F.lit("not_started")))
     descr = F.when(finished, F.coalesce(F.col("error_message"), F.lit(SUCCESS_TEXT)))
     return due.join(a, SLOT, "left").withColumns({"stat": stat, "descr": descr})
+
+
+def rebuild_diff(old_plan: DataFrame, new_plan: DataFrame, finished: DataFrame) -> DataFrame:
+    """Compare a plan rebuilt after rules changed with the plan it replaces.
+
+    One row per slot of either plan: change is 'kept' (in both), 'added' (new only) or
+    'removed' (old only); logged is true when the slot already has an outcome in finished;
+    pending is true for slots of the new plan that are not logged, so a rebuild never queues
+    a slot that has already run. Both joins hash on the full slot key, which spreads a rule
+    that owns many slots over all partitions.
+    """
+    old = old_plan.select(*SLOT, F.lit(True).alias("in_old"))
+    new = new_plan.select(*SLOT, F.lit(True).alias("in_new"))
+    done = finished.select(*SLOT).distinct().withColumn("logged", F.lit(True))
+    both = old.join(new, SLOT, "full_outer").join(done, SLOT, "left")
+    in_old, in_new = F.coalesce(F.col("in_old"), F.lit(False)), F.coalesce(F.col("in_new"), F.lit(False))
+    logged = F.coalesce(F.col("logged"), F.lit(False))
+    change = F.when(in_old & in_new, F.lit("kept")).when(in_new, F.lit("added")).otherwise(F.lit("removed"))
+    return both.select(*SLOT, change.alias("change"), in_old.alias("in_old"), in_new.alias("in_new"),
+                       logged.alias("logged"), (in_new & ~logged).alias("pending"))

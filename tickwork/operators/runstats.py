@@ -12,6 +12,7 @@ across chunk edges.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -181,3 +182,53 @@ def daily_sla_report(status: DataFrame, plan: DataFrame, late_seconds: int = LAT
         F.count(F.lit(1)).alias("n_planned"), by("success").alias("n_success"), by("failure").alias("n_failure"),
         by("running").alias("n_running"), by("missed").alias("n_missed"),
         F.count_if(F.col("started_at").isNotNull() & (F.col("start_delay_s") > late_seconds)).alias("n_late")))
+
+
+def failure_forecast(attempts: DataFrame, rules: DataFrame, cutoff: dt.datetime,
+                     half_life_days: float = 14.0, prior_weight: float = 10.0,
+                     threshold: float = 0.5) -> DataFrame:
+    """Chance that each run planned at or after cutoff fails, from outcomes known at cutoff.
+
+    History is every attempt that had ended before cutoff; recent outcomes weigh more
+    (weight halves every half_life_days). Rates are shrunk towards a prior in two steps:
+    the global rate is the prior of each procedure (sp_name), and the procedure's rate is
+    the prior of each of its rules, each prior counting as prior_weight weighted runs. A
+    rule with no history gets its procedure's rate, a procedure with none the global rate.
+    Every level is a hash aggregate with map-side combining, so a rule that owns a large
+    share of all attempts never gathers them in one task.
+
+    Returns one row per run with run_ts >= cutoff: jkey, run_ts, title, sp_name, n_history,
+    p_fail, predicted_fail (p_fail >= threshold) and failed, the actual outcome where the
+    attempt has ended (NULL otherwise), for scoring the forecast once the outcomes are in.
+    """
+    cut = F.lit(cutoff)
+    failed = F.col("error_message").isNotNull().cast("double")
+    age_days = seconds_between(F.col("ended_at"), cut) / F.lit(86400.0)
+    weight = F.exp(F.lit(-math.log(2.0) / half_life_days) * age_days)
+    history = (attempts.filter(F.col("ended_at").isNotNull() & (F.col("ended_at") < cut))
+               .withColumns({"_w": weight, "_f": failed}))
+    per_rule = (history.groupBy("jkey")
+                .agg(F.count(F.lit(1)).alias("n_history"), F.sum("_w").alias("wn"),
+                     F.sum(F.col("_w") * F.col("_f")).alias("wf")))
+    rule_info = rules.select(F.col("jid").alias("jkey"), "title", "sp_name")
+    per_rule = per_rule.join(rule_info, "jkey", "left")
+    per_proc = per_rule.groupBy("sp_name").agg(F.sum("wn").alias("pn"), F.sum("wf").alias("pf"))
+    gn, gf = per_rule.agg(F.sum("wn"), F.sum("wf")).first()
+    p_global = ((gf or 0.0) + 1.0) / ((gn or 0.0) + 2.0)
+    k = F.lit(prior_weight)
+    p_proc = (F.coalesce(F.col("pf"), F.lit(0.0)) + k * F.lit(p_global)) / (F.coalesce(F.col("pn"), F.lit(0.0)) + k)
+    rates = (per_rule.join(per_proc, "sp_name", "left")
+             .withColumn("_pp", p_proc)
+             .select("jkey", "n_history", "wn", "wf", "_pp"))
+    procs = per_proc.withColumn("_pp_proc", p_proc).select("sp_name", "_pp_proc")
+    runs = (attempts.filter(F.col("run_ts") >= cut)
+            .select("jkey", "run_ts", F.when(F.col("ended_at").isNotNull(), F.col("error_message").isNotNull()).alias("failed"))
+            .join(rule_info, "jkey", "left")
+            .join(rates, "jkey", "left")
+            .join(procs, "sp_name", "left"))
+    prior = F.coalesce(F.col("_pp"), F.col("_pp_proc"), F.lit(p_global))
+    p_fail = (F.coalesce(F.col("wf"), F.lit(0.0)) + k * prior) / (F.coalesce(F.col("wn"), F.lit(0.0)) + k)
+    return (runs.withColumn("p_fail", p_fail)
+            .select("jkey", "run_ts", "title", "sp_name",
+                    F.coalesce(F.col("n_history"), F.lit(0)).alias("n_history"), "p_fail",
+                    (F.col("p_fail") >= F.lit(threshold)).alias("predicted_fail"), "failed"))

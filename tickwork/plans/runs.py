@@ -6,12 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwork.operators import runlog, runstats
+from tickwork.operators import expand, runlog, runstats
+from tickwork.operators.rules import apply_defaults
 from tickwork.plans import inputs
-from tickwork.plans.inputs import AS_OF, LOOKBACK_MINUTES
+from tickwork.plans.inputs import AS_OF, LOOKBACK_MINUTES, PLAN_END, PLAN_START
 from tickwork.plans.schedule import occurrences
 from tickwork.session import workspace
-from tickwork.sources import sinks
+from tickwork.sources import sinks, tables
 
 
 def load_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +109,20 @@ def redelivery_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_order_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runstats.class_order_breaches(inputs.attempts(spark, tables_dir), inputs.raw(spark, tables_dir, "job_rules"))
+
+
+def rule_failure_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = AS_OF) -> DataFrame:
+    """Forecast which runs planned from cutoff on will fail, from each rule's history before it."""
+    return runstats.failure_forecast(inputs.attempts(spark, tables_dir), inputs.rules(spark, tables_dir), cutoff)
+
+
+def rebuild_report(spark: SparkSession, tables_dir: str, new_raw_rules: DataFrame,
+                   as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Rebuild the plan from changed rules (raw rule rows, typed and defaulted here) and
+    compare it with the plan of the current rules: which slots are kept, added or removed,
+    and which remain pending once the slots already logged by as_of are left out."""
+    pr = expand.PlanRange(PLAN_START, PLAN_END)
+    rolls = expand.plan_calendar(spark, inputs.holidays(spark, tables_dir), pr)
+    new_plan = expand.build_occurrences(apply_defaults(tables.typed_rules(new_raw_rules)), rolls, pr)
+    plan, _, outc, stored = _state(spark, tables_dir)
+    return runlog.rebuild_diff(plan, new_plan, runlog.finished_slots(outc, stored, as_of))
