@@ -117,3 +117,37 @@ def test_rebuild_diff_matches_set_arithmetic_and_never_queues_a_logged_slot(spar
         change = "kept" if s in old and s in new else ("added" if s in new else "removed")
         want[s] = (change, s in old, s in new, s in logged, s in new and s not in logged)
     assert {(r.jkey, r.run_ts): (r.change, r.in_old, r.in_new, r.logged, r.pending) for r in got} == want
+
+
+def test_backlog_counts_unstarted_due_runs_against_brute_force(spark):
+    slots = [(k, ts("2020-03-01 00:00") + dt.timedelta(minutes=4 * k), None, None) for k in range(120)]
+    p = plan_of(spark, slots)
+    ticks = [ts("2020-03-01 00:00") + dt.timedelta(minutes=5 * i) for i in range(110)]
+    t_df = spark.createDataFrame([(t,) for t in ticks], "tick timestamp_ntz")
+    # Starts 0..20 minutes after the slot; every 7th slot never starts, every 11th is only known
+    # from its end, and slot 5 is reported twice with different starts (the earlier one counts).
+    starts = []
+    for k, r, _, _ in slots:
+        if k % 7 == 0:
+            continue
+        s = r + dt.timedelta(minutes=k % 21)
+        starts.append((k, r, None if k % 11 == 0 else s, s + dt.timedelta(minutes=1)))
+    starts.append((5, slots[5][1], slots[5][1] + dt.timedelta(minutes=30), None))
+    s_df = spark.createDataFrame(starts, "jkey long, run_ts timestamp_ntz, started_at timestamp_ntz, ended_at timestamp_ntz")
+    got = {r.tick: r for r in du.backlog_at_ticks(du.due_at(p, t_df), s_df, t_df).collect()}
+    taken = {}
+    for k, r, s, e in starts:
+        m = s if s is not None else e
+        if m is not None:
+            taken[k] = min(taken.get(k, m), m)
+    assert len(got) == len(ticks)
+    n_waiting_total = 0
+    for t in ticks:
+        due = [(k, r) for k, r, _, _ in slots if t - dt.timedelta(minutes=15) <= r <= t]
+        waiting = [r for k, r in due if k not in taken or taken[k] > t]
+        row = got[t]
+        assert (row.n_due, row.n_waiting) == (len(due), len(waiting))
+        assert row.oldest_run_ts == (min(waiting) if waiting else None)
+        assert row.max_wait_seconds == (int((t - min(waiting)).total_seconds()) if waiting else None)
+        n_waiting_total += len(waiting)
+    assert n_waiting_total > 0

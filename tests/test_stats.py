@@ -118,3 +118,35 @@ def test_failure_forecast_beats_the_base_rate_on_held_out_runs(spark):
     by_rule = {r.jkey: r for r in got}
     assert by_rule[3].predicted_fail and by_rule[2].predicted_fail and not by_rule[1].predicted_fail
     assert by_rule[5].n_history == 0 and 0.1 < by_rule[5].p_fail < 0.95
+
+
+def test_duration_forecast_falls_back_from_rule_to_procedure(spark):
+    cutoff = ts("2020-02-01 00:00")
+    rows = []
+    # Rule 1 ran 10, 20 and 30 minutes before the cut-off; its run that ends after the cut-off,
+    # an unfinished run and a run ending before it started are not history.
+    for i, m in enumerate((10, 20, 30)):
+        s = ts("2020-01-10 08:00") + dt.timedelta(days=i)
+        rows.append((1, s, s, s + dt.timedelta(minutes=m), None))
+    rows.append((1, ts("2020-01-31 23:50"), ts("2020-01-31 23:50"), ts("2020-02-01 03:00"), None))
+    rows.append((1, ts("2020-01-20 08:00"), ts("2020-01-20 08:00"), None, None))
+    rows.append((1, ts("2020-01-21 08:00"), ts("2020-01-21 08:00"), ts("2020-01-21 07:00"), None))
+    # Rule 2 ran once for 90 s; rule 3 shares its procedure and has no history; rule 4 has neither.
+    rows.append((2, ts("2020-01-05 00:00"), ts("2020-01-05 00:00"), ts("2020-01-05 00:01:30"), "boom"))
+    rules_df = spark.createDataFrame([(1, "a", "sp_a"), (2, "b", "sp_b"), (3, "c", "sp_b"), (4, "d", "sp_c")],
+                                     "jid long, title string, sp_name string")
+    plan = spark.createDataFrame(
+        [(k, f"r{k}", sp, t) for k, sp in ((1, "sp_a"), (2, "sp_b"), (3, "sp_b"), (4, "sp_c"))
+         for t in (ts("2020-01-31 12:00"), ts("2020-02-03 09:00"))],
+        "jkey long, title string, sp_name string, run_ts timestamp_ntz")
+    got = {r.jkey: r for r in runstats.duration_forecast(spark.createDataFrame(rows, ATT), rules_df, plan, cutoff).collect()}
+    assert set(got) == {1, 2, 3, 4}
+    assert all(r.run_ts == ts("2020-02-03 09:00") for r in got.values())
+    assert (got[1].basis, got[1].n_history, got[1].expected_seconds) == ("rule", 3, 1200.0)
+    assert got[1].expected_end == ts("2020-02-03 09:20")
+    assert (got[2].basis, got[3].basis, got[3].n_history, got[3].expected_seconds) == ("rule", "procedure", 0, 90.0)
+    assert got[3].expected_end == ts("2020-02-03 09:01:30")
+    assert (got[4].basis, got[4].expected_seconds, got[4].expected_end) == (None, None, None)
+    peak = runstats.forecast_concurrency_peak(runstats.duration_forecast(
+        spark.createDataFrame(rows, ATT), rules_df, plan, cutoff)).collect()
+    assert [(r.day, r.peak, r.peak_at) for r in peak] == [(dt.date(2020, 2, 3), 3, ts("2020-02-03 09:00"))]

@@ -108,3 +108,24 @@ def due_at_instant(plan: DataFrame, tick: dt.datetime, lookback_minutes: int = L
     """Planned runs due at one moment: tick - lookback <= run_ts <= tick (a pushed-down range filter)."""
     lo = tick - dt.timedelta(minutes=lookback_minutes)
     return plan.filter(F.col("run_ts").between(F.lit(lo), F.lit(tick)))
+
+
+def backlog_at_ticks(due: DataFrame, starts: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Per tick: runs due in its window (n_due), those not yet taken by the tick (n_waiting),
+    the oldest waiting run_ts and how long it had waited (max_wait_seconds).
+
+    A slot counts as taken from its earliest known start (started_at, or ended_at where
+    only the end is known) in starts. The due pairs are joined with one start per slot and
+    counted per tick in a single hash aggregate; ticks with nothing due keep zeros.
+    """
+    taken = (starts.select("jkey", "run_ts", F.coalesce("started_at", "ended_at").alias("_taken"))
+             .groupBy("jkey", "run_ts").agg(F.min("_taken").alias("_taken")))
+    waiting = F.col("_taken").isNull() | (F.col("_taken") > F.col("tick"))
+    per_tick = (due.select("tick", "jkey", "run_ts").join(taken, ["jkey", "run_ts"], "left")
+                .groupBy("tick")
+                .agg(F.count(F.lit(1)).alias("n_due"), F.count_if(waiting).alias("n_waiting"),
+                     F.min(F.when(waiting, F.col("run_ts"))).alias("oldest_run_ts")))
+    return (ticks.join(per_tick, "tick", "left")
+            .select("tick", F.coalesce("n_due", F.lit(0)).cast("long").alias("n_due"),
+                    F.coalesce("n_waiting", F.lit(0)).cast("long").alias("n_waiting"), "oldest_run_ts",
+                    whole_seconds(F.col("oldest_run_ts"), F.col("tick")).alias("max_wait_seconds")))

@@ -232,3 +232,38 @@ def failure_forecast(attempts: DataFrame, rules: DataFrame, cutoff: dt.datetime,
             .select("jkey", "run_ts", "title", "sp_name",
                     F.coalesce(F.col("n_history"), F.lit(0)).alias("n_history"), "p_fail",
                     (F.col("p_fail") >= F.lit(threshold)).alias("predicted_fail"), "failed"))
+
+
+def duration_forecast(attempts: DataFrame, rules: DataFrame, plan: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Expected run time of every run planned at or after cutoff, from history known at cutoff.
+
+    History is every attempt with both ends known that had ended before cutoff. A rule's
+    expectation is the mean duration of its own history; a rule with none takes the mean
+    of its procedure (sp_name), and basis says which was used (NULL when neither has any).
+    expected_end is run_ts plus the whole seconds of the expectation, so overlaps and peak
+    concurrency can be forecast before the runs happen. Both levels are hash aggregates
+    with map-side combining; the plan meets one row per rule and one per procedure.
+    """
+    cut = F.lit(cutoff)
+    history = (attempts.filter(F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
+                               & (F.col("ended_at") < cut) & (F.col("ended_at") >= F.col("started_at")))
+               .select("jkey", seconds_between(F.col("started_at"), F.col("ended_at")).alias("_d")))
+    per_rule = history.groupBy("jkey").agg(F.count(F.lit(1)).alias("n_history"), F.sum("_d").alias("_rs"))
+    per_proc = (per_rule.join(rules.select(F.col("jid").alias("jkey"), "sp_name"), "jkey")
+                .groupBy("sp_name").agg(F.sum("n_history").alias("_pn"), F.sum("_rs").alias("_ps")))
+    n = F.coalesce(F.col("n_history"), F.lit(0))
+    expected = F.when(n > 0, F.col("_rs") / n).otherwise(F.col("_ps") / F.col("_pn"))
+    basis = F.when(n > 0, F.lit("rule")).when(F.col("_pn") > 0, F.lit("procedure"))
+    runs = (plan.filter(F.col("run_ts") >= cut).select("jkey", "run_ts", "title", "sp_name")
+            .join(per_rule, "jkey", "left").join(per_proc, "sp_name", "left"))
+    secs = F.floor(F.col("expected_seconds")).cast("decimal(18,6)")
+    return (runs.select("jkey", "run_ts", "title", "sp_name", n.cast("long").alias("n_history"),
+                        expected.alias("expected_seconds"), basis.alias("basis"))
+            .withColumn("expected_end", F.col("run_ts") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)))
+
+
+def forecast_concurrency_peak(forecast: DataFrame) -> DataFrame:
+    """Per date, the most planned runs expected to be running at one instant, over
+    [run_ts, expected_end), and the earliest instant reaching it."""
+    spans = forecast.select(F.col("run_ts").alias("started_at"), F.col("expected_end").alias("ended_at"))
+    return concurrency_peak(spans)

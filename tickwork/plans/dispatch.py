@@ -69,6 +69,14 @@ def multi_tick_due(spark: SparkSession, tables_dir: str) -> DataFrame:
     return du.multi_tick_due(_due(spark, tables_dir))
 
 
+def queue_backlog_at_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether polling keeps up: per tick, the due runs not yet started and the oldest wait.
+    Starts come from the attempt reports and from the stored log."""
+    att = inputs.attempts(spark, tables_dir).select("jkey", "run_ts", "started_at", "ended_at")
+    logged = inputs.stored_log(spark, tables_dir).select("jkey", "run_ts", "started_at", "ended_at")
+    return du.backlog_at_ticks(_due(spark, tables_dir), att.unionByName(logged), inputs.ticks(spark, tables_dir))
+
+
 def uncovered_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return du.uncovered_occurrences(occurrences(spark, tables_dir), inputs.ticks(spark, tables_dir), LOOKBACK_MINUTES)
 

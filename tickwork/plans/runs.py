@@ -116,6 +116,17 @@ def rule_failure_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.datet
     return runstats.failure_forecast(inputs.attempts(spark, tables_dir), inputs.rules(spark, tables_dir), cutoff)
 
 
+def duration_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = AS_OF) -> DataFrame:
+    """Expected run time and end of each run planned from cutoff on, from each rule's history."""
+    return runstats.duration_forecast(inputs.attempts(spark, tables_dir), inputs.rules(spark, tables_dir),
+                                      occurrences(spark, tables_dir), cutoff)
+
+
+def forecast_concurrency_peak(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = AS_OF) -> DataFrame:
+    """Per plan day from cutoff on, the peak number of runs expected to overlap."""
+    return runstats.forecast_concurrency_peak(duration_forecast(spark, tables_dir, cutoff))
+
+
 def rebuild_report(spark: SparkSession, tables_dir: str, new_raw_rules: DataFrame,
                    as_of: dt.datetime = AS_OF) -> DataFrame:
     """Rebuild the plan from changed rules (raw rule rows, typed and defaulted here) and
