@@ -150,3 +150,45 @@ def test_duration_forecast_falls_back_from_rule_to_procedure(spark):
     peak = runstats.forecast_concurrency_peak(runstats.duration_forecast(
         spark.createDataFrame(rows, ATT), rules_df, plan, cutoff)).collect()
     assert [(r.day, r.peak, r.peak_at) for r in peak] == [(dt.date(2020, 2, 3), 3, ts("2020-02-03 09:00"))]
+
+
+def test_forecast_scores_and_calibration_match_brute_force(spark):
+    rnd = random.Random(11)
+    rows = []
+    for k, p in {1: 0.05, 2: 0.5, 3: 0.9}.items():
+        for i in range(300):
+            s = ts("2020-01-01 00:00") + dt.timedelta(hours=i)
+            rows.append((k, s, s, s + dt.timedelta(minutes=2), "boom" if rnd.random() < p else None))
+    rows.append((3, ts("2020-01-13 05:00"), ts("2020-01-13 05:00"), None, None))  # still running: not scored
+    rules_df = spark.createDataFrame([(1, "one", "sp_a"), (2, "two", "sp_a"), (3, "three", None)],
+                                     "jid long, title string, sp_name string")
+    att = spark.createDataFrame(rows, ATT)
+    cutoff = ts("2020-01-09 00:00")
+    fc = runstats.failure_forecast(att, rules_df, cutoff)
+    base = runstats.history_failure_rate(att, cutoff)
+    hist = [r for r in rows if r[3] is not None and r[3] < cutoff]
+    assert math.isclose(base, sum(r[4] is not None for r in hist) / len(hist))
+    scored = [r for r in fc.collect() if r.failed is not None]
+    got = {r.sp_name: r for r in runstats.forecast_scores(fc, base).collect()}
+    assert set(got) == {"sp_a", None}
+    for sp in ("sp_a", None):
+        rs = [r for r in scored if r.sp_name == sp]
+        ys = [float(r.failed) for r in rs]
+        brier = sum((r.p_fail - y) ** 2 for r, y in zip(rs, ys)) / len(rs)
+        brier_base = sum((base - y) ** 2 for y in ys) / len(rs)
+        loss = -sum(y * math.log(r.p_fail) + (1 - y) * math.log(1 - r.p_fail) for r, y in zip(rs, ys)) / len(rs)
+        g = got[sp]
+        assert (g.n_scored, g.n_failed) == (len(rs), int(sum(ys)))
+        assert math.isclose(g.brier, brier) and math.isclose(g.brier_base, brier_base)
+        assert math.isclose(g.log_loss, loss) and math.isclose(g.skill, 1 - brier / brier_base)
+    assert got["sp_a"].skill > 0.2
+    cal = {r.bucket: r for r in runstats.forecast_calibration(fc).collect()}
+    want = {}
+    for r in scored:
+        want.setdefault(min(int(r.p_fail * 10), 9), []).append(r)
+    assert set(cal) == set(want)
+    for b, rs in want.items():
+        assert cal[b].n_scored == len(rs)
+        assert math.isclose(cal[b].mean_p_fail, sum(r.p_fail for r in rs) / len(rs))
+        assert math.isclose(cal[b].observed_rate, sum(r.failed for r in rs) / len(rs))
+        assert cal[b].lower <= cal[b].mean_p_fail <= cal[b].upper

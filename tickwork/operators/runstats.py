@@ -267,3 +267,49 @@ def forecast_concurrency_peak(forecast: DataFrame) -> DataFrame:
     [run_ts, expected_end), and the earliest instant reaching it."""
     spans = forecast.select(F.col("run_ts").alias("started_at"), F.col("expected_end").alias("ended_at"))
     return concurrency_peak(spans)
+
+
+def history_failure_rate(attempts: DataFrame, cutoff: dt.datetime) -> float | None:
+    """Share of failures among the attempts that had ended before cutoff (one global
+    aggregate; only its two sums reach the driver)."""
+    n, f = (attempts.filter(F.col("ended_at").isNotNull() & (F.col("ended_at") < F.lit(cutoff)))
+            .agg(F.count(F.lit(1)), F.count_if(F.col("error_message").isNotNull())).first())
+    return f / n if n else None
+
+
+def _scored(forecast: DataFrame) -> DataFrame:
+    return forecast.filter(F.col("failed").isNotNull()).withColumn("_y", F.col("failed").cast("double"))
+
+
+def forecast_scores(forecast: DataFrame, base_rate: float | None) -> DataFrame:
+    """Quality of a failure forecast per procedure, over the runs whose outcome is known.
+
+    brier is the mean squared error of p_fail; brier_base that of always forecasting
+    base_rate (the failure share known at the cut-off), and skill = 1 - brier / brier_base
+    (positive when the forecast beats the base rate; NULL when brier_base is 0). log_loss
+    clips p_fail to [1e-6, 1 - 1e-6].
+    """
+    y = F.col("_y")
+    p = F.col("p_fail")
+    pc = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1.0 - 1e-6))
+    base = F.lit(base_rate).cast("double")
+    scores = (_scored(forecast).groupBy("sp_name")
+              .agg(F.count(F.lit(1)).alias("n_scored"), F.sum(y).cast("long").alias("n_failed"),
+                   F.avg(p).alias("mean_p_fail"), F.avg(y).alias("observed_rate"),
+                   F.avg((p - y) * (p - y)).alias("brier"), F.avg((base - y) * (base - y)).alias("brier_base"),
+                   F.avg(-(y * F.log(pc) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - pc))).alias("log_loss")))
+    skill = F.when(F.col("brier_base") > 0, F.lit(1.0) - F.col("brier") / F.col("brier_base"))
+    return scores.withColumn("skill", skill)
+
+
+def forecast_calibration(forecast: DataFrame, n_buckets: int = 10) -> DataFrame:
+    """Calibration of a failure forecast: runs with a known outcome grouped by p_fail into
+    n_buckets equal-width buckets (bucket 0 holds [0, 1/n), the last one includes 1), with
+    the mean forecast and the observed failure share of each."""
+    b = F.least(F.floor(F.col("p_fail") * F.lit(n_buckets)), F.lit(n_buckets - 1)).cast("int")
+    return (_scored(forecast).groupBy(b.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("n_scored"), F.avg("p_fail").alias("mean_p_fail"),
+                 F.avg("_y").alias("observed_rate"))
+            .withColumns({"lower": F.col("bucket") / F.lit(float(n_buckets)),
+                          "upper": (F.col("bucket") + 1) / F.lit(float(n_buckets))})
+            .select("bucket", "lower", "upper", "n_scored", "mean_p_fail", "observed_rate"))

@@ -116,6 +116,19 @@ def rule_failure_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.datet
     return runstats.failure_forecast(inputs.attempts(spark, tables_dir), inputs.rules(spark, tables_dir), cutoff)
 
 
+def rule_failure_forecast_scores(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = AS_OF) -> DataFrame:
+    """How well rule_failure_forecast did, per procedure, on the runs whose outcome is known:
+    Brier score, log loss and skill over the failure share known at the cut-off."""
+    att = inputs.attempts(spark, tables_dir)
+    return runstats.forecast_scores(rule_failure_forecast(spark, tables_dir, cutoff),
+                                    runstats.history_failure_rate(att, cutoff))
+
+
+def rule_failure_forecast_calibration(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = AS_OF) -> DataFrame:
+    """Observed failure share against the forecast chance, in ten buckets of p_fail."""
+    return runstats.forecast_calibration(rule_failure_forecast(spark, tables_dir, cutoff))
+
+
 def duration_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = AS_OF) -> DataFrame:
     """Expected run time and end of each run planned from cutoff on, from each rule's history."""
     return runstats.duration_forecast(inputs.attempts(spark, tables_dir), inputs.rules(spark, tables_dir),
