@@ -117,6 +117,11 @@ def test_rebuild_diff_matches_set_arithmetic_and_never_queues_a_logged_slot(spar
         change = "kept" if s in old and s in new else ("added" if s in new else "removed")
         want[s] = (change, s in old, s in new, s in logged, s in new and s not in logged)
     assert {(r.jkey, r.run_ts): (r.change, r.in_old, r.in_new, r.logged, r.pending) for r in got} == want
+    diff = runlog.rebuild_diff(spark.createDataFrame(old, slot), spark.createDataFrame(new, slot),
+                               spark.createDataFrame(logged, slot))
+    drift = {r.jkey: (r.n_kept, r.n_added, r.n_removed, r.n_added_pending, r.first_changed_run_ts)
+             for r in runlog.drift_by_rule(diff).collect()}
+    assert drift == {1: (1, 1, 1, 1, t(7)), 2: (1, 0, 0, 0, None), 3: (0, 0, 1, 0, t(9)), 4: (0, 1, 0, 1, t(9))}
 
 
 def test_backlog_counts_unstarted_due_runs_against_brute_force(spark):

@@ -149,3 +149,16 @@ def rebuild_diff(old_plan: DataFrame, new_plan: DataFrame, finished: DataFrame)
     change = F.when(in_old & in_new, F.lit("kept")).when(in_new, F.lit("added")).otherwise(F.lit("removed"))
     return both.select(*SLOT, change.alias("change"), in_old.alias("in_old"), in_new.alias("in_new"),
                        logged.alias("logged"), (in_new & ~logged).alias("pending"))
+
+
+def drift_by_rule(diff: DataFrame) -> DataFrame:
+    """Per rule, what a rebuild changes: slots kept, added and removed, added slots that
+    would be queued (pending), and the first slot that changed. One hash aggregate over
+    rebuild_diff's rows, partially combined before the shuffle."""
+    changed = F.col("change") != F.lit("kept")
+    return (diff.groupBy("jkey")
+            .agg(F.count_if(F.col("change") == "kept").alias("n_kept"),
+                 F.count_if(F.col("change") == "added").alias("n_added"),
+                 F.count_if(F.col("change") == "removed").alias("n_removed"),
+                 F.count_if((F.col("change") == "added") & F.col("pending")).alias("n_added_pending"),
+                 F.min(F.when(changed, F.col("run_ts"))).alias("first_changed_run_ts")))

@@ -150,3 +150,10 @@ def rebuild_report(spark: SparkSession, tables_dir: str, new_raw_rules: DataFram
     new_plan = expand.build_occurrences(apply_defaults(tables.typed_rules(new_raw_rules)), rolls, pr)
     plan, _, outc, stored = _state(spark, tables_dir)
     return runlog.rebuild_diff(plan, new_plan, runlog.finished_slots(outc, stored, as_of))
+
+
+def plan_drift_report(spark: SparkSession, tables_dir: str, new_raw_rules: DataFrame,
+                      as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Per rule, the slots a rebuild from changed rules keeps, adds and removes, to review
+    a rules change before it goes live."""
+    return runlog.drift_by_rule(rebuild_report(spark, tables_dir, new_raw_rules, as_of))
