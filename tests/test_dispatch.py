@@ -1,6 +1,7 @@
 """Due windows, dispatch order and run state on small plans built by the tests."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -156,3 +157,11 @@ def test_backlog_counts_unstarted_due_runs_against_brute_force(spark):
         assert row.max_wait_seconds == (int((t - min(waiting)).total_seconds()) if waiting else None)
         n_waiting_total += len(waiting)
     assert n_waiting_total > 0
+
+
+def test_consecutive_ticks_pair_across_days_without_polls(spark):
+    rnd = random.Random(3)
+    ticks = sorted({ts("2020-05-01 00:00") + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 9)) for _ in range(400)})
+    ticks = [t for t in ticks if t.date() not in (dt.date(2020, 5, 4), dt.date(2020, 5, 5))]  # two days without polls
+    got = {r.tick: r.next_tick for r in du.consecutive_ticks(spark.createDataFrame([(t,) for t in ticks], "tick timestamp_ntz")).collect()}
+    assert got == dict(zip(ticks, ticks[1:] + [None]))

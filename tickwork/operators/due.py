@@ -72,9 +72,17 @@ def multi_tick_due(due: DataFrame) -> DataFrame:
 
 
 def consecutive_ticks(ticks: DataFrame) -> DataFrame:
-    """tick and the next tick in time order. Ticks are one row per poll, so their number is
-    fixed by the polling period and the time span, not by the data volume."""
-    return ticks.withColumn("next_tick", F.lead("tick").over(Window.orderBy("tick")))
+    """tick and the next tick in time order (NULL for the last one).
+
+    Ticks are paired within their day; the last tick of a day takes the first tick of the
+    next day that has any, read from one summary row per day. Only that summary (one row
+    per polled day) is ordered as a whole, never the ticks themselves.
+    """
+    day = F.to_date("tick").alias("_d")
+    local = ticks.select("tick", day).withColumn("next_tick", F.lead("tick").over(Window.partitionBy("_d").orderBy("tick")))
+    firsts = ticks.groupBy(day).agg(F.min("tick").alias("_first"))
+    carry = firsts.select("_d", F.lead("_first").over(Window.orderBy("_d")).alias("_next_first"))
+    return local.join(carry, "_d").select("tick", F.coalesce("next_tick", "_next_first").alias("next_tick"))
 
 
 def poll_gaps(ticks: DataFrame, max_minutes: int = 6) -> DataFrame:
