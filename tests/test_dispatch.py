@@ -165,3 +165,28 @@ def test_consecutive_ticks_pair_across_days_without_polls(spark):
     ticks = [t for t in ticks if t.date() not in (dt.date(2020, 5, 4), dt.date(2020, 5, 5))]  # two days without polls
     got = {r.tick: r.next_tick for r in du.consecutive_ticks(spark.createDataFrame([(t,) for t in ticks], "tick timestamp_ntz")).collect()}
     assert got == dict(zip(ticks, ticks[1:] + [None]))
+
+
+def test_missed_causes_cover_outage_blocking_crowding_and_the_rest(spark):
+    t = lambda hm: ts(f"2020-04-01 {hm}")
+    # Polls every 5 minutes from 08:00 to 09:30, with none between 08:20 and 08:45.
+    ticks = [x for x in (t("08:00") + dt.timedelta(minutes=5 * i) for i in range(19))
+             if not t("08:20") < x < t("08:45")]
+    t_df = spark.createDataFrame([(x,) for x in ticks], "tick timestamp_ntz")
+    slots = [(1, t("08:22"), None, None), (5, t("08:05"), None, None),
+             (2, t("09:00"), 7, 1), (3, t("09:00"), 7, 2), (4, t("09:00"), None, None)]
+    p = plan_of(spark, slots)
+    att = spark.createDataFrame([(2, t("09:00"), t("09:00"), t("09:40"))],
+                                "jkey long, run_ts timestamp_ntz, started_at timestamp_ntz, ended_at timestamp_ntz")
+    stored = spark.createDataFrame([], "jkey long, run_ts timestamp_ntz, lid long")
+    rules_df = spark.createDataFrame([(k, c, h) for k, _, c, h in slots], "jid long, class int, hierarchy int")
+    due = du.due_at(p, t_df)
+    missed = runlog.missed_at(p, att, stored, t("10:00"))
+    got = {r.jkey: (r.cause, r.n_ticks, r.last_tick, r.waiting_at_last_tick, r.blocking_hierarchy)
+           for r in runlog.missed_causes(missed, p, due, du.backlog_at_ticks(due, att, t_df), att, rules_df).collect()}
+    assert got == {
+        1: ("no_poll", 0, None, None, None),
+        3: ("class_blocked", 4, t("09:15"), 2, 1),
+        4: ("crowded", 4, t("09:15"), 2, None),
+        5: ("unexplained", 4, t("08:20"), 1, None),
+    }

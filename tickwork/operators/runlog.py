@@ -162,3 +162,36 @@ def drift_by_rule(diff: DataFrame) -> DataFrame:
                  F.count_if(F.col("change") == "removed").alias("n_removed"),
                  F.count_if((F.col("change") == "added") & F.col("pending")).alias("n_added_pending"),
                  F.min(F.when(changed, F.col("run_ts"))).alias("first_changed_run_ts")))
+
+
+def missed_causes(missed: DataFrame, plan: DataFrame, due: DataFrame, backlog: DataFrame,
+                  attempts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Why each missed run was missed, with the evidence.
+
+    For each missed slot: n_ticks (polls that saw it due), last_tick (the last of them),
+    waiting_at_last_tick (runs of that poll not yet started, from backlog), and
+    blocking_hierarchy, the lowest hierarchy of its class whose run of the same run_ts had
+    started but not ended by last_tick. cause is the first that applies: 'no_poll' (no
+    poll saw it), 'class_blocked' (a lower hierarchy of its class was still running),
+    'crowded' (other runs were waiting at its last poll too), else 'unexplained'.
+
+    All slots of one run_ts share their polls, so the blocking check needs only the last
+    poll per run_ts and one hash aggregate per (class, run_ts); no pairs of runs are formed.
+    """
+    seen = due.groupBy(*SLOT).agg(F.count(F.lit(1)).alias("n_ticks"), F.max("tick").alias("last_tick"))
+    last_poll = due.groupBy("run_ts").agg(F.max("tick").alias("_t"))
+    running = (attempts.select(*SLOT, "started_at", "ended_at")
+               .join(rules.select(F.col("jid").alias("jkey"), "class", "hierarchy"), "jkey")
+               .filter(F.col("class").isNotNull() & F.col("hierarchy").isNotNull())
+               .join(last_poll, "run_ts")
+               .filter((F.col("started_at") <= F.col("_t")) & (F.col("ended_at").isNull() | (F.col("ended_at") > F.col("_t"))))
+               .groupBy("class", "run_ts").agg(F.min("hierarchy").alias("blocking_hierarchy")))
+    waiting = backlog.select(F.col("tick").alias("last_tick"), F.col("n_waiting").alias("waiting_at_last_tick"))
+    slots = (missed.select(*SLOT).join(plan.select(*SLOT, "class", "hierarchy"), SLOT, "left")
+             .join(seen, SLOT, "left").join(running, ["class", "run_ts"], "left").join(waiting, "last_tick", "left"))
+    cause = (F.when(F.col("n_ticks").isNull(), F.lit("no_poll"))
+             .when(F.col("hierarchy") > F.col("blocking_hierarchy"), F.lit("class_blocked"))
+             .when(F.col("waiting_at_last_tick") > 1, F.lit("crowded"))
+             .otherwise(F.lit("unexplained")))
+    return slots.select(*SLOT, "class", "hierarchy", F.coalesce("n_ticks", F.lit(0)).cast("long").alias("n_ticks"),
+                        "last_tick", "waiting_at_last_tick", "blocking_hierarchy", cause.alias("cause"))

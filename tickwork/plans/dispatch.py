@@ -77,6 +77,16 @@ def queue_backlog_at_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return du.backlog_at_ticks(_due(spark, tables_dir), att.unionByName(logged), inputs.ticks(spark, tables_dir))
 
 
+def missed_run_causes(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Each run missed by as_of with its likely cause: no poll saw it, a lower hierarchy of its
+    class was still running, or its poll was crowded; and the evidence for each."""
+    plan = occurrences(spark, tables_dir)
+    att = inputs.attempts(spark, tables_dir)
+    missed = runlog.missed_at(plan, att, inputs.stored_log(spark, tables_dir), as_of, LOOKBACK_MINUTES)
+    return runlog.missed_causes(missed, plan, _due(spark, tables_dir), queue_backlog_at_ticks(spark, tables_dir),
+                                att, inputs.rules(spark, tables_dir))
+
+
 def uncovered_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return du.uncovered_occurrences(occurrences(spark, tables_dir), inputs.ticks(spark, tables_dir), LOOKBACK_MINUTES)
 
