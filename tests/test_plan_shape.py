@@ -8,7 +8,7 @@ import pytest
 from tickwork.plans.reference_sql import available
 
 MODULES = [importlib.import_module(f"tickwork.plans.{m}") for m in ("schedule", "dispatch", "runs", "steps")]
-WITHOUT_SQL = ["run_duration_quantiles", "approx_runs_per_proc_day", "rule_failure_forecast",
+WITHOUT_SQL = ["run_duration_quantiles", "start_delay_trend", "approx_runs_per_proc_day", "rule_failure_forecast",
                "rule_failure_forecast_scores", "rule_failure_forecast_calibration"]
 SLOW_PATHS = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 

@@ -192,3 +192,32 @@ def test_forecast_scores_and_calibration_match_brute_force(spark):
         assert math.isclose(cal[b].mean_p_fail, sum(r.p_fail for r in rs) / len(rs))
         assert math.isclose(cal[b].observed_rate, sum(r.failed for r in rs) / len(rs))
         assert cal[b].lower <= cal[b].mean_p_fail <= cal[b].upper
+
+
+def test_start_delay_trend_is_exact_where_it_can_be_and_near_rank_elsewhere(spark):
+    rnd = random.Random(13)
+    rows, groups = [], {}
+    monday = ts("2020-03-02 00:00")
+    # Rule 1 (sp_a) runs every minute for two weeks and owns most rows; rule 2 (sp_b) a few
+    # times; rule 3 is not in the rules; a run that never started and one started early are odd rows.
+    for k, n, sp in ((1, 2 * 7 * 1440, "sp_a"), (2, 5, "sp_b"), (3, 4, None)):
+        for i in range(n):
+            r = monday + dt.timedelta(minutes=i if k == 1 else 700 * i)
+            d = round(rnd.expovariate(1 / 120), 3)
+            rows.append((k, r, r + dt.timedelta(seconds=d), None, None))
+            groups.setdefault((sp, (r - dt.timedelta(days=r.weekday())).date()), []).append(d)
+    rows.append((2, monday, None, None, None))
+    early = monday + dt.timedelta(hours=5)
+    rows.append((2, early, early - dt.timedelta(seconds=30), None, None))
+    groups[("sp_b", monday.date())].append(-30.0)
+    rules_df = spark.createDataFrame([(1, "sp_a"), (2, "sp_b")], "jid long, sp_name string")
+    got = {(r.sp_name, r.week_start): r
+           for r in runstats.start_delay_trend(spark.createDataFrame(rows, ATT), rules_df).collect()}
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        r, vals, n = got[key], sorted(groups[key]), len(groups[key])
+        assert r.n_started == n and r.n_late == sum(v > 900 for v in vals)
+        assert math.isclose(r.mean_delay_s, sum(vals) / n, rel_tol=1e-9, abs_tol=1e-6)
+        for q, v in ((0.5, r.p50_delay_s), (0.95, r.p95_delay_s)):
+            ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(rk - math.ceil(q * n)) for rk in ranks) <= max(1, 0.01 * n)

@@ -313,3 +313,26 @@ def forecast_calibration(forecast: DataFrame, n_buckets: int = 10) -> DataFrame:
             .withColumns({"lower": F.col("bucket") / F.lit(float(n_buckets)),
                           "upper": (F.col("bucket") + 1) / F.lit(float(n_buckets))})
             .select("bucket", "lower", "upper", "n_scored", "mean_p_fail", "observed_rate"))
+
+
+def start_delay_trend(attempts: DataFrame, rules: DataFrame, late_seconds: int = LATE_START_SECONDS,
+                      accuracy: int = 10_000) -> DataFrame:
+    """Start delay (started_at - run_ts) per procedure (sp_name) and week of run_ts (weeks start
+    on Monday), so a dispatcher that slows down gradually shows before runs are missed.
+
+    n_started, mean_delay_s and n_late (delay above late_seconds) are exact; p50_delay_s and
+    p95_delay_s come from mergeable quantile summaries (observed delays whose rank is within
+    n / accuracy of the exact rank), so a procedure that owns most runs never gathers a
+    week of them in one task. Attempts of rules not in rules fall under a NULL sp_name.
+    """
+    delay = seconds_between(F.col("run_ts"), F.col("started_at"))
+    q = F.percentile_approx(F.col("_delay"), [0.5, 0.95], accuracy)
+    return (attempts.filter(F.col("started_at").isNotNull() & F.col("run_ts").isNotNull())
+            .join(rules.select(F.col("jid").alias("jkey"), "sp_name"), "jkey", "left")
+            .select("sp_name", F.to_date(F.date_trunc("week", F.col("run_ts"))).alias("week_start"),
+                    delay.alias("_delay"))
+            .groupBy("sp_name", "week_start")
+            .agg(F.count(F.lit(1)).alias("n_started"), F.avg("_delay").alias("mean_delay_s"), q.alias("q"),
+                 F.count_if(F.col("_delay") > late_seconds).alias("n_late"))
+            .select("sp_name", "week_start", "n_started", "mean_delay_s", F.col("q")[0].alias("p50_delay_s"),
+                    F.col("q")[1].alias("p95_delay_s"), "n_late"))

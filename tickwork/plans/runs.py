@@ -78,6 +78,11 @@ def start_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runstats.start_delay_stats(inputs.attempts(spark, tables_dir))
 
 
+def start_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly start delays per procedure: count, mean, p50, p95 and late starts."""
+    return runstats.start_delay_trend(inputs.attempts(spark, tables_dir), inputs.rules(spark, tables_dir))
+
+
 def run_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runstats.run_duration_quantiles(inputs.attempts(spark, tables_dir))
 
