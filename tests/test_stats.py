@@ -221,3 +221,16 @@ def test_start_delay_trend_is_exact_where_it_can_be_and_near_rank_elsewhere(spar
         for q, v in ((0.5, r.p50_delay_s), (0.95, r.p95_delay_s)):
             ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-6]
             assert ranks and min(abs(rk - math.ceil(q * n)) for rk in ranks) <= max(1, 0.01 * n)
+
+
+def test_forecast_scores_without_history_leave_the_base_and_skill_empty(spark):
+    cutoff = ts("2020-01-01 00:00")
+    rows = [(1, ts("2020-01-02 00:00"), ts("2020-01-02 00:00"), ts("2020-01-02 00:01"), "boom"),
+            (1, ts("2020-01-03 00:00"), ts("2020-01-03 00:00"), ts("2020-01-03 00:01"), None)]
+    att = spark.createDataFrame(rows, ATT)
+    rules_df = spark.createDataFrame([(1, "one", "sp_a")], "jid long, title string, sp_name string")
+    assert runstats.history_failure_rate(att, cutoff) is None
+    fc = runstats.failure_forecast(att, rules_df, cutoff)
+    [r] = runstats.forecast_scores(fc, None).collect()
+    assert (r.sp_name, r.n_scored, r.n_failed) == ("sp_a", 2, 1)
+    assert r.brier_base is None and r.skill is None and r.brier is not None
