@@ -3,7 +3,6 @@ shared scratch folder that jobs use for written tables and checkpoints."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,15 +49,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, label: str = "run") -> str:
-    """A new, unique folder under the checkpoint directory for one job run."""
+    """A new, unique folder under the checkpoint directory for one job run. Spark makes it on the first write."""
     base = checkpoint_dir(spark)
-    path = base.rstrip("/") + f"/tickwork-{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return base.rstrip("/") + f"/tickwork-{label}-{uuid.uuid4().hex[:12]}"
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Partitions used to spread small but fan-out-heavy inputs such as rules."""
-    conf = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(spark.sparkContext.defaultParallelism, min(conf, 4 * spark.sparkContext.defaultParallelism))
+    """Partitions used to spread small but fan-out-heavy inputs such as rules: the configured number of shuffle
+    partitions, or one for each core if that is more."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
