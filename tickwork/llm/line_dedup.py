@@ -47,6 +47,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
     held = stored(held, "lines")
     shared = (held.groupBy("h1", "h2").agg(F.count_distinct("doc").alias("n_docs"), F.max("doc").alias("keeper"))
               .filter(F.col("n_docs") >= min_docs).drop("n_docs"))
+    shared = stored(shared, "shared-lines")  # an input of its own: only then can Spark split a hot key of the join
     dropped = (held.join(shared, ["h1", "h2"]).filter(F.col("doc") < F.col("keeper"))
                .groupBy("doc", "version").agg(F.collect_set("at").alias("gone")))
     own = {c: f"_{i}" for i, c in enumerate(body.columns)}  # no column of docs can clash with those of the join
