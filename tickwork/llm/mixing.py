@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tickwork.llm.tables import stored
 
 #: What a document is mostly about, by the first pattern that its text holds; else prose.
-TOPICS = {"licence": r"(?i)licen[sc]ed? under|all rights reserved|copyright",
-          "contact": r"[\w.]+@\w+\.\w+",
+TOPICS = {"licence": r"[Ll]icen[sc]ed under|[Aa]ll rights reserved|[Cc]opyright",
+          "contact": r"@\w+\.\w",
           "listing": r" \| "}
 
 
@@ -73,22 +73,22 @@ def sample_to_shares(docs: DataFrame, dimensions: dict[str, Column], targets: di
     document and seed, so a task that runs again draws the same.
 
     Without targets, each dimension aims at tempered_shares with the given power. A null value of a dimension is
-    the value "unknown". tokens counts a text's tokens (white-space separated words, if not given). Texts without
+    the value "unknown". tokens counts a text's tokens; without it, four bytes of UTF-8 count as one. Texts without
     tokens have no weight; their rate is that of their cell, or size if no other document is in it. Columns of docs
     named like an added one are replaced.
     """
     added = ("n_tokens", "rate", "copies")
     names = {d: f"_dim{i}" for i, d in enumerate(dimensions)}
     body = docs.drop(*added)
-    count = tokens if tokens is not None else F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S+"))
+    count = tokens if tokens is not None else F.ceil(F.octet_length(F.coalesce(F.col(text), F.lit(""))) / 4)
     facts = body.select("*", count.cast("long").alias("n_tokens"),
                         *(F.coalesce(dimensions[d].cast("string"), F.lit("unknown")).alias(a) for d, a in names.items()))
     cells = stored(facts.groupBy(*names.values()).agg(F.sum("n_tokens").cast("double").alias("weight")), "cells")
     goals = {a: targets[d] if targets else tempered_shares(cells, a, power) for d, a in names.items()}
     fitted = rake(cells, goals).withColumnRenamed("weight", "_fitted")
     keys = [F.col(a).alias(f"{a}_") for a in names.values()]
-    rates = (cells.join(fitted, list(names.values()))
-             .select(*keys, F.when(F.col("weight") > 0, F.col("_fitted") / F.col("weight")).otherwise(1.0).alias("_rate")))
+    rates = stored(cells.join(fitted, list(names.values()))
+                   .select(*keys, F.when(F.col("weight") > 0, F.col("_fitted") / F.col("weight")).otherwise(1.0).alias("_rate")), "rates")
     draw = F.pmod(F.xxhash64(F.lit(seed), doc_id, text), F.lit(1 << 52)) / float(1 << 52)
     same_cell = reduce(lambda a, b: a & b, (F.col(a) == F.col(f"{a}_") for a in names.values()))
     return (facts.join(rates, same_cell)
