@@ -58,14 +58,14 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(z, -60, 60)))
 
 
-def _select(bucket: np.ndarray, toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int, features: int) -> Model:
-    """Takes the features whose presence tells most about the label, and their log-count ratios."""
-    p, q = (toxic + 1) / (n_toxic + 2), (clean + 1) / (n_clean + 2)
-    telling = np.abs(p - q) / np.sqrt((p * (1 - p)) / (n_toxic + 2) + (q * (1 - q)) / (n_clean + 2))
-    best = np.lexsort((bucket, -telling))[:features]
+def _most_telling(seen: DataFrame, toxic: int, clean: int, max_features: int) -> Model:
+    """Takes the buckets whose presence tells most about the label, and their log-count ratios."""
+    p, q = (F.col("toxic") + 1) / (toxic + 2), (F.col("clean") + 1) / (clean + 2)
+    telling = F.abs(p - q) / F.sqrt(p * (1 - p) / (toxic + 2) + q * (1 - q) / (clean + 2))
+    best = seen.select("bucket", F.log(p / q).alias("ratio"), telling.alias("telling")).orderBy(F.desc("telling"), "bucket").limit(max_features).collect()
     slot = np.full(1 << BITS, -1, np.int32)
-    slot[bucket[best]] = np.arange(len(best))
-    return Model(slot, np.log(p / q)[best], np.zeros(len(best)), 0.0)
+    slot[[r.bucket for r in best]] = np.arange(len(best))
+    return Model(slot, np.array([r.ratio for r in best]), np.zeros(len(best)), 0.0)
 
 
 def _fit(model: Model, row: np.ndarray, feature: np.ndarray, label: np.ndarray, penalty: float, steps: int) -> Model:
@@ -103,17 +103,17 @@ def _presence(labelled: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, max_features: int = 2048, min_texts: int = 5, penalty: float = 1e-3, steps: int = 300) -> Model:
     """Fits the model on rows of text and label (0 or 1); rows without a label are left out.
 
-    Counts of n-grams are made by Spark. The driver gets one row for each of 2^20 buckets at most, and for each text
-    the features it has, so the caller bounds the number of rows. With no label 1, or none at all, all scores are
+    Spark counts the n-grams and picks the features. The driver gets, for each text, which of them it has, so the
+    caller bounds the number of rows. With no label 1, or none at all, all scores are
     near 0.
     """
     labelled = labelled.filter("label IS NOT NULL")
     sizes = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    seen = _presence(labelled).filter(F.col("toxic") + F.col("clean") >= min_texts).toPandas() if toxic else None
-    if seen is None or seen.empty:
-        return Model(np.full(1 << BITS, -1, np.int32), np.zeros(0), np.zeros(0), float(np.log((toxic + 1e-3) / (clean + 1))))
-    model = _select(*(seen[c].to_numpy() for c in ("bucket", "toxic", "clean")), toxic, clean, max_features)
+    if not toxic:
+        return Model(np.full(1 << BITS, -1, np.int32), np.zeros(0), np.zeros(0), float(np.log(1e-3 / (clean + 1))))
+    seen = _presence(labelled).filter(F.col("toxic") + F.col("clean") >= min_texts)
+    model = _most_telling(seen, toxic, clean, max_features)
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def present(texts: pa.Array) -> list[pa.Array]:
