@@ -263,7 +263,7 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, size: int = 5, reca
         found = shingle_sets(t, size)
         return [sketch(found)[0], pa.array([s.tobytes() for s in found], pa.binary())]
 
-    exact = (with_text_columns(source.join(wanted, "doc"), "body", sets, hashes, ["id"])
+    exact = (with_text_columns(source.join(wanted.hint("merge"), "doc"), "body", sets, hashes, ["id"])
              .filter("id = found").groupBy("id").agg(F.first("hashes").alias("hashes")))
     found = stored(by_tile(likely.drop("first_doc").join(exact, "id")).mapInPandas(links(threshold), "id binary, root binary, linked long"), "links")
 
