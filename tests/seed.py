@@ -1,5 +1,5 @@
-"""Small schedule inputs built by the tests: the classic example rules and holidays of a
-job scheduler, plus helpers to turn tuples into raw and typed tables."""
+"""Small schedule inputs built by the tests, helpers to turn tuples into raw and typed tables, and a
+plain planner that works the expected runs out day by day."""
 
 from __future__ import annotations
 
@@ -9,34 +9,50 @@ from tickwork.operators.rules import apply_defaults
 from tickwork.schemas import RAW_HOLIDAYS, RAW_RULES
 from tickwork.sources.tables import typed_holidays, typed_rules
 
-# Example rules: jid, title, sp_name, active, workdays, days_of_month, days_of_week, hour, minute,
-# if_non_wd, class, hierarchy.
-SEED_RULES = [
-    (1, "test", "test_sp0", "true", "true", "all", "all", "6", "30", "next", None, None),
-    (2, "test1", "test_sp1", "true", "true", "all", "all", "8,10", "30", "next", None, None),
-    (3, "test2", "test_sp2", "true", "true", "all", "all", "8,10", "30,45", "next", None, None),
-    (4, "test3", "test_sp3", "true", "true", "all", "all", "8", "00,30", "next", 1, 1),
-    (5, "test4", "test_sp4", "true", "true", "all", "2,4,6", "6", "30", "prev", 1, 2),
-    (6, "test5", "test_sp5", "true", "true", "15", "all", "6", "30", "next", None, None),
-    (7, "test6", "test_sp6", "true", "true", "1,15", "all", "6", "30", "next", None, None),
-    (8, "test7", "test_sp7", "true", "true", "25", "all", "6", "30", "prev", None, None),
-    (9, "test8", "test_sp8", "true", "true", "all", "2", "6", "30", "next", None, None),
-    (10, "test10", "test_sp10", "true", "false", "last", "all", "12", "00", "next", None, None),
-    (11, "test11", "test_sp11", "true", "false", "last-3", "all", "12", "00", "next", None, None),
-    (12, "test12", "test_sp12", "true", "false", "last-9", "all", "12", "00", "next", None, None),
-]
-
-# Example holidays (M/d/yyyy), including a ten-day closure around the year's end.
-SEED_HOLIDAYS = ["1/1/2020", "1/20/2020", "2/17/2020", "5/25/2020", "6/3/2020", "9/7/2020", "11/3/2020",
-                 "11/26/2020", "11/27/2020", "12/25/2020", "12/28/2020", "12/29/2020", "12/30/2020",
-                 "12/31/2020", "1/1/2021"]
-
-
 def rule(jid, dom="all", dow="all", hour="6", minute="30", policy="next", workdays="true", active="true",
          cls=None, hier=None, sp=None):
     return (jid, f"rule{jid}", sp or f"sp{jid}", active, workdays, dom, dow, hour, minute, policy, cls, hier)
 
 
+# One rule for each way to plan: daily, weekly, monthly, from the month's end, and mixtures.
+EXAMPLES = [
+    rule(1, hour="0,13", minute="5"), rule(2, workdays="false", hour="22"), rule(3, dow="3", policy="prev"),
+    rule(4, dow="1,7"), rule(5, dom="9"), rule(6, dom="4,18", policy="prev", hour="7,19", minute="0,20"),
+    rule(7, dom="last", hour="23", minute="55"), rule(8, dom="last-2", policy="prev"), rule(9, dom="last+1", dow="6", cls=2, hier=1),
+    rule(10, dom="31", policy="none", cls=2, hier=2)]
+
+# Days without work (M/d/yyyy), with a closure of eleven days before the year's end.
+HOLIDAYS = ["1/1/2020", "1/20/2020", "3/9/2020", "7/1/2020", "7/2/2020", "10/5/2020", "12/21/2020", "12/22/2020", "12/23/2020",
+            "12/24/2020", "12/25/2020", "12/28/2020", "12/29/2020", "12/30/2020"]
+
+
+def expected_runs(rows, start, end, closed=tuple(HOLIDAYS)):
+    """(jid, run_ts) of every planned run, by looking at one day after another."""
+    closed = {dt.datetime.strptime(h, "%m/%d/%Y").date() for h in closed}
+    one, out = dt.timedelta(days=1), set()
+    works = lambda day: day.weekday() < 5 and day not in closed
+    near = [d(start) + one * i for i in range(-70, (d(end) - d(start)).days + 71)]
+    for jid, _, _, _, workdays, dom, dow, hours, minutes, policy, _, _ in rows:
+        days = set()
+        for day in near:
+            if dom == dow == "all":
+                days |= {day} if works(day) or workdays == "false" else set()
+                continue
+            hit = dow != "all" and str(day.isoweekday() % 7 + 1) in dow.split(",")
+            for token in dom.split(",") if dom != "all" else ():
+                if token.startswith("last"):
+                    from_end = day - one * int(token[4:] or 0)
+                    hit |= (from_end + one).day == 1
+                else:
+                    hit |= day.day == int(token)
+            while hit and policy in ("next", "prev") and not works(day):
+                day += one if policy == "next" else -one
+            days |= {day} if hit else set()
+        out |= {(jid, dt.datetime(x.year, x.month, x.day, int(h), int(m))) for x in days if d(start) <= x <= d(end)
+                for h in hours.split(",") for m in minutes.split(",")}
+    return sorted(out)
+
+
 def raw_rules(spark, rows):
     return spark.createDataFrame(rows, RAW_RULES)
 
@@ -45,7 +61,7 @@ def rules(spark, rows):
     return apply_defaults(typed_rules(raw_rules(spark, rows)))
 
 
-def holidays(spark, days=SEED_HOLIDAYS):
+def holidays(spark, days=HOLIDAYS):
     rows = [(i + 1, f"h{i + 1}", d) for i, d in enumerate(days)]
     return typed_holidays(spark.createDataFrame(rows, RAW_HOLIDAYS))
 

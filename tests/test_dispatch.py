@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from seed import SEED_RULES, d, holidays, rule, rules, ts
+from seed import d, holidays, rule, rules, ts
 from tickwork.operators import due as du
 from tickwork.operators import expand, runlog
 
@@ -42,12 +42,13 @@ def test_due_matches_brute_force_with_seconds_in_ticks(spark):
     assert len(counts) == len(ticks) and sum(counts.values()) == len(want)
 
 
-def test_dispatch_order_of_the_example_rules(spark):
-    p = expand.plan_for(spark, rules(spark, SEED_RULES), holidays(spark), d("2020-01-15"), d("2020-01-15"))
+def test_dispatch_order(spark):
+    rows = [rule(1, hour="8", minute="20", cls=2), rule(2, hour="8", cls=1, hier=2), rule(3, hour="8", cls=1, hier=1), rule(4, hour="8")]
+    p = expand.plan_for(spark, rules(spark, rows), holidays(spark), d("2020-01-15"), d("2020-01-15"))
     ticks = spark.createDataFrame([(ts("2020-01-15 08:30"),)], "tick timestamp_ntz")
     ordered = du.order_due(du.due_at(p, ticks)).orderBy("position").collect()
-    assert [r.jkey for r in ordered] == [2, 3, 4]
-    assert [r.jkey for r in du.first_due(du.due_at(p, ticks)).collect()] == [2]
+    assert [r.jkey for r in ordered] == [1, 4, 3, 2]
+    assert [r.jkey for r in du.first_due(du.due_at(p, ticks)).collect()] == [1]
 
 
 def test_uncovered_occurrences_fall_in_outages(spark):

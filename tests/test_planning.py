@@ -1,12 +1,11 @@
 """Planning semantics on small rule sets: each decision about lists, month ends, rolling,
-defaults and validity, and the full-year totals of the example rules."""
+defaults and validity, and every run of the example rules over a year."""
 
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
-from seed import SEED_RULES, d, holidays, raw_rules, rule, rules
+from seed import EXAMPLES, HOLIDAYS, d, expected_runs, holidays, raw_rules, rule, rules
 from tickwork.operators import calendar as cal
 from tickwork.operators import expand
 from tickwork.operators.rules import invalid_rule_tokens, rule_run_times
@@ -23,7 +22,7 @@ def run_days(spark, rows, start, end):
 
 
 def test_single_month_day_is_a_list_of_one(spark):
-    got = plan(spark, [SEED_RULES[5]], "2020-01-01", "2020-01-31").collect()
+    got = plan(spark, [rule(1, "15")], "2020-01-01", "2020-01-31").collect()
     assert [(r.run_ts, r.st_time) for r in got] == [(dt.datetime(2020, 1, 15, 6, 30), "06:30:00")]
 
 
@@ -73,14 +72,14 @@ def test_invalid_tokens_are_reported_and_never_planned(spark):
 
 
 def test_bad_rules_do_not_change_good_rules(spark):
-    good = plan(spark, SEED_RULES, "2020-01-01", "2020-03-31")
-    mixed = plan(spark, SEED_RULES + [rule(99, hour="24"), rule(98, active="yes")], "2020-01-01", "2020-03-31")
+    good = plan(spark, EXAMPLES, "2020-01-01", "2020-03-31")
+    mixed = plan(spark, EXAMPLES + [rule(99, hour="24"), rule(98, active="yes")], "2020-01-01", "2020-03-31")
     assert sorted(good.collect()) == sorted(mixed.collect())
 
 
 def test_workdays_false_daily_runs_on_weekends_and_month_end_still_rolls(spark):
     assert run_days(spark, [rule(1, workdays="false")], "2020-01-18", "2020-01-18") == [(1, "2020-01-18", 1)]
-    got = run_days(spark, [SEED_RULES[9]], "2020-02-01", "2020-03-31")
+    got = run_days(spark, [rule(10, "last", workdays="false")], "2020-02-01", "2020-03-31")
     assert (10, "2020-03-02", 1) in got and all(day != "2020-02-29" for _, day, _ in got)
 
 
@@ -111,10 +110,10 @@ def test_date_spine_edges(spark):
 def test_repeated_or_null_holidays_leave_the_calendar_unchanged(spark):
     base = cal.workday_calendar(spark, holidays(spark), d("2020-01-01"), d("2020-12-31"))
     dirty = holidays(spark, ["1/1/2020", "1/1/2020", None, " 1/20/2020 ", "2/30/2020"] + [
-        h for h in __import__("seed").SEED_HOLIDAYS if h not in ("1/1/2020", "1/20/2020")])
+        h for h in HOLIDAYS if h not in ("1/1/2020", "1/20/2020")])
     other = cal.workday_calendar(spark, dirty, d("2020-01-01"), d("2020-12-31"))
     assert sorted(base.collect()) == sorted(other.collect())
-    assert base.filter("workday").count() == 248
+    assert base.filter("workday").count() == 262 - len(HOLIDAYS)
 
 
 def test_rolling_is_idempotent(spark):
@@ -125,32 +124,20 @@ def test_rolling_is_idempotent(spark):
             assert rows[r.next_workday].next_workday == r.next_workday
         if r.prev_workday:
             assert rows[r.prev_workday].prev_workday == r.prev_workday
-    assert rows[d("2020-12-25")].next_workday == d("2021-01-04")
-    assert rows[d("2021-01-01")].prev_workday == d("2020-12-24")
+    assert rows[d("2020-12-19")].next_workday == d("2020-12-31")
+    assert rows[d("2020-12-30")].prev_workday == d("2020-12-18")
 
 
-EXPECTED_2020 = {1: 248, 2: 496, 3: 992, 4: 496, 5: 149, 6: 12, 7: 24, 8: 12, 9: 51, 10: 11, 11: 11, 12: 12}
-
-
-def test_example_rules_over_2020(spark):
-    occ = plan(spark, SEED_RULES, "2020-01-01", "2020-12-31")
-    per_rule = {r.jkey: r["count"] for r in occ.groupBy("jkey").count().collect()}
-    assert per_rule == EXPECTED_2020
-    assert occ.agg(F.sum("n_sources")).first()[0] == 2522
-    assert occ.select("jkey", "run_ts").distinct().count() == occ.count() == 2514
-
-
-@pytest.mark.parametrize("day,rows", [("2020-01-15", 12), ("2020-01-17", 10), ("2020-01-18", 0), ("2020-01-20", 0),
-                                      ("2020-01-21", 10), ("2020-02-26", 11), ("2020-06-01", 13), ("2020-06-02", 10),
-                                      ("2020-12-24", 11), ("2021-01-04", 14)])
-def test_example_rules_by_day(spark, day, rows):
-    assert plan(spark, SEED_RULES, day, day).count() == rows
+def test_example_rules_over_a_year(spark):
+    occ = plan(spark, EXAMPLES, "2020-01-01", "2020-12-31").collect()
+    assert sorted((r.jkey, r.run_ts) for r in occ) == expected_runs(EXAMPLES, "2020-01-01", "2020-12-31")
+    assert {r.jkey for r in occ} == {r[0] for r in EXAMPLES}
 
 
 def test_a_range_is_the_union_of_its_days(spark):
-    whole = plan(spark, SEED_RULES, "2020-12-20", "2021-01-06").collect()
+    whole = plan(spark, EXAMPLES, "2020-12-20", "2021-01-06").collect()
     days = []
     for i in range(18):
         day = (d("2020-12-20") + dt.timedelta(days=i)).isoformat()
-        days += plan(spark, SEED_RULES, day, day).collect()
+        days += plan(spark, EXAMPLES, day, day).collect()
     assert sorted(whole) == sorted(days)

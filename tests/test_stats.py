@@ -92,6 +92,23 @@ def test_distinct_runs_sketch_is_exact_when_small_and_close_when_large(spark):
     assert abs(got["p_large"][0] - 20000) / 20000 < 0.05 and got["p_large"][1] == 40000
 
 
+def planned(attempts, rules_df):
+    """A plan with a run for every attempt."""
+    return attempts.select("jkey", "run_ts").join(rules_df.withColumnRenamed("jid", "jkey"), "jkey")
+
+
+def test_failure_forecast_covers_runs_that_no_attempt_exists_for(spark):
+    at = ts("2020-01-01 00:00")
+    att = spark.createDataFrame([(1, at, at, at + dt.timedelta(minutes=1), "boom")], ATT)
+    rules_df = spark.createDataFrame([(1, "one", "SP_a "), (2, "two", "sp_a"), (3, "three", "sp_b")], "jid long, title string, sp_name string")
+    plan = spark.createDataFrame([(k, at + dt.timedelta(days=i), f"rule {k}", sp) for k, sp in ((1, "SP_a "), (2, "sp_a"), (3, "sp_b")) for i in range(4)],
+                                 "jkey long, run_ts timestamp_ntz, title string, sp_name string")
+    got = runstats.failure_forecast(att, rules_df, plan, at + dt.timedelta(days=2)).collect()
+    assert len(got) == 6 and all(r.failed is None for r in got)
+    chance = {r.jkey: r.p_fail for r in got}
+    assert chance[1] > chance[2] > chance[3]  # rule 2 has its procedure's history under another spelling
+
+
 def test_failure_forecast_beats_the_base_rate_on_held_out_runs(spark):
     rnd = random.Random(5)
     rates = {1: 0.02, 2: 0.6, 3: 0.95, 4: 0.1}
@@ -106,7 +123,8 @@ def test_failure_forecast_beats_the_base_rate_on_held_out_runs(spark):
     rules_df = spark.createDataFrame([(k, f"rule {k}", "sp_a" if k < 3 else "sp_b") for k in range(1, 6)],
                                      "jid long, title string, sp_name string")
     cutoff = ts("2020-01-18 00:00")
-    got = runstats.failure_forecast(spark.createDataFrame(rows, ATT), rules_df, cutoff).collect()
+    att = spark.createDataFrame(rows, ATT)
+    got = runstats.failure_forecast(att, rules_df, planned(att, rules_df), cutoff).collect()
     held = [r for r in got if r.failed is not None]
     assert {r.jkey for r in got} == {1, 2, 3, 4, 5}
     assert all(r.run_ts >= cutoff for r in got)
@@ -164,7 +182,7 @@ def test_forecast_scores_and_calibration_match_brute_force(spark):
                                      "jid long, title string, sp_name string")
     att = spark.createDataFrame(rows, ATT)
     cutoff = ts("2020-01-09 00:00")
-    fc = runstats.failure_forecast(att, rules_df, cutoff)
+    fc = runstats.failure_forecast(att, rules_df, planned(att, rules_df), cutoff)
     base = runstats.history_failure_rate(att, cutoff)
     hist = [r for r in rows if r[3] is not None and r[3] < cutoff]
     assert math.isclose(base, sum(r[4] is not None for r in hist) / len(hist))
@@ -230,7 +248,7 @@ def test_forecast_scores_without_history_leave_the_base_and_skill_empty(spark):
     att = spark.createDataFrame(rows, ATT)
     rules_df = spark.createDataFrame([(1, "one", "sp_a")], "jid long, title string, sp_name string")
     assert runstats.history_failure_rate(att, cutoff) is None
-    fc = runstats.failure_forecast(att, rules_df, cutoff)
+    fc = runstats.failure_forecast(att, rules_df, planned(att, rules_df), cutoff)
     [r] = runstats.forecast_scores(fc, None).collect()
     assert (r.sp_name, r.n_scored, r.n_failed) == ("sp_a", 2, 1)
     assert r.brier_base is None and r.skill is None and r.brier is not None

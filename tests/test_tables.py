@@ -54,3 +54,19 @@ def test_log_merge_adds_only_unseen_slots_and_a_replay_adds_nothing(spark):
     assert sorted(r[0] for r in rows[2:]) == [10, 11] and {r[1] for r in rows[2:]} == {1, 3}
     append_outcomes(spark, log_path, new)
     assert spark.read.parquet(log_path).count() == 4
+
+
+def test_an_empty_plan_replaces_a_stored_one(spark, tmp_path):
+    plan = spark.createDataFrame([(1, ts("2020-01-01 08:00"), ts("2020-01-01 08:00").date())], "jkey long, run_ts timestamp_ntz, day date")
+    assert sinks.replace_occurrences(plan, f"{tmp_path}/plan").collect() == plan.collect()
+    assert sinks.replace_occurrences(plan.limit(0), f"{tmp_path}/plan").count() == 0
+
+
+def test_polls_add_to_one_log(spark, small_dir, tmp_path):
+    from tickwork.plans import dispatch
+    dispatch.seed_log(spark, small_dir, f"{tmp_path}/log")
+    sizes = [spark.read.parquet(f"{tmp_path}/log").count()]
+    for tick in ("2025-02-14 10:00", "2025-02-14 10:00", "2025-02-14 10:20"):
+        dispatch.execute_due_batch(spark, small_dir, ts(tick), log_path=f"{tmp_path}/log")
+        sizes.append(spark.read.parquet(f"{tmp_path}/log").count())
+    assert sizes[0] < sizes[1] == sizes[2] < sizes[3]

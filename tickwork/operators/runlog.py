@@ -82,7 +82,6 @@ def plan_vs_log_status(plan: DataFrame, attempts: DataFrame, stored: DataFrame)
     s = first_stored(stored).select(*SLOT, F.col("stat").alias("s_status"),
                                     F.col("started_at").alias("s_start"), F.col("ended_at").alias("s_end"))
     has_a = F.col("a_status").isNotNull()
-    has_s = F.col("s_status").isNotNull() | F.col("s_start").isNotNull()
     joined = plan.select(*SLOT).join(a, SLOT, "left").join(s.withColumn("_s", F.lit(True)), SLOT, "left")
     has_s = F.col("_s").isNotNull()
     status = F.when(has_a, F.col("a_status")).when(has_s, F.col("s_status")).otherwise(F.lit("missed"))

@@ -174,17 +174,16 @@ def class_order_breaches(attempts: DataFrame, rules: DataFrame) -> DataFrame:
                                   F.col("l.started_at").alias("later_started_at"))
 
 
-def daily_sla_report(status: DataFrame, plan: DataFrame, late_seconds: int = LATE_START_SECONDS) -> DataFrame:
+def daily_sla_report(status: DataFrame, late_seconds: int = LATE_START_SECONDS) -> DataFrame:
     """Per plan day: planned, succeeded, failed, running, missed and late-started runs."""
-    s = status.join(plan.select("jkey", "run_ts", "day"), ["jkey", "run_ts"])
     by = lambda v: F.count_if(F.col("status") == v)
-    return (s.groupBy("day").agg(
+    return (status.groupBy(F.to_date("run_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_planned"), by("success").alias("n_success"), by("failure").alias("n_failure"),
         by("running").alias("n_running"), by("missed").alias("n_missed"),
         F.count_if(F.col("started_at").isNotNull() & (F.col("start_delay_s") > late_seconds)).alias("n_late")))
 
 
-def failure_forecast(attempts: DataFrame, rules: DataFrame, cutoff: dt.datetime,
+def failure_forecast(attempts: DataFrame, rules: DataFrame, plan: DataFrame, cutoff: dt.datetime,
                      half_life_days: float = 14.0, prior_weight: float = 10.0,
                      threshold: float = 0.5) -> DataFrame:
     """Chance that each run planned at or after cutoff fails, from outcomes known at cutoff.
@@ -194,11 +193,12 @@ def failure_forecast(attempts: DataFrame, rules: DataFrame, cutoff: dt.datetime,
     the global rate is the prior of each procedure (sp_name), and the procedure's rate is
     the prior of each of its rules, each prior counting as prior_weight weighted runs. A
     rule with no history gets its procedure's rate, a procedure with none the global rate.
+    Procedure names are compared, and given, trimmed and in lower case.
     Every level is a hash aggregate with map-side combining, so a rule that owns a large
     share of all attempts never gathers them in one task.
 
-    Returns one row per run with run_ts >= cutoff: jkey, run_ts, title, sp_name, n_history,
-    p_fail, predicted_fail (p_fail >= threshold) and failed, the actual outcome where the
+    Returns one row per planned run with run_ts >= cutoff: jkey, run_ts, title, sp_name, n_history,
+    p_fail, predicted_fail (p_fail >= threshold) and failed, the actual outcome where an
     attempt has ended (NULL otherwise), for scoring the forecast once the outcomes are in.
     """
     cut = F.lit(cutoff)
@@ -210,7 +210,7 @@ def failure_forecast(attempts: DataFrame, rules: DataFrame, cutoff: dt.datetime,
     per_rule = (history.groupBy("jkey")
                 .agg(F.count(F.lit(1)).alias("n_history"), F.sum("_w").alias("wn"),
                      F.sum(F.col("_w") * F.col("_f")).alias("wf")))
-    rule_info = rules.select(F.col("jid").alias("jkey"), "title", "sp_name")
+    rule_info = rules.select(F.col("jid").alias("jkey"), norm(F.col("sp_name")).alias("sp_name"))
     per_rule = per_rule.join(rule_info, "jkey", "left")
     per_proc = per_rule.groupBy("sp_name").agg(F.sum("wn").alias("pn"), F.sum("wf").alias("pf"))
     gn, gf = per_rule.agg(F.sum("wn"), F.sum("wf")).first()
@@ -221,9 +221,10 @@ def failure_forecast(attempts: DataFrame, rules: DataFrame, cutoff: dt.datetime,
              .withColumn("_pp", p_proc)
              .select("jkey", "n_history", "wn", "wf", "_pp"))
     procs = per_proc.withColumn("_pp_proc", p_proc).select("sp_name", "_pp_proc")
-    runs = (attempts.filter(F.col("run_ts") >= cut)
-            .select("jkey", "run_ts", F.when(F.col("ended_at").isNotNull(), F.col("error_message").isNotNull()).alias("failed"))
-            .join(rule_info, "jkey", "left")
+    outcomes = (attempts.filter((F.col("run_ts") >= cut) & F.col("ended_at").isNotNull())
+                .select("jkey", "run_ts", F.col("error_message").isNotNull().alias("failed")))
+    runs = (plan.filter(F.col("run_ts") >= cut).select("jkey", "run_ts", "title", norm(F.col("sp_name")).alias("sp_name"))
+            .join(outcomes, ["jkey", "run_ts"], "left")
             .join(rates, "jkey", "left")
             .join(procs, "sp_name", "left"))
     prior = F.coalesce(F.col("_pp"), F.col("_pp_proc"), F.lit(p_global))
@@ -239,7 +240,7 @@ def duration_forecast(attempts: DataFrame, rules: DataFrame, plan: DataFrame, cu
 
     History is every attempt with both ends known that had ended before cutoff. A rule's
     expectation is the mean duration of its own history; a rule with none takes the mean
-    of its procedure (sp_name), and basis says which was used (NULL when neither has any).
+    of its procedure (sp_name without regard to case and padding), and basis says which was used (NULL when neither has any).
     expected_end is run_ts plus the whole seconds of the expectation, so overlaps and peak
     concurrency can be forecast before the runs happen. Both levels are hash aggregates
     with map-side combining; the plan meets one row per rule and one per procedure.
@@ -249,13 +250,13 @@ def duration_forecast(attempts: DataFrame, rules: DataFrame, plan: DataFrame, cu
                                & (F.col("ended_at") < cut) & (F.col("ended_at") >= F.col("started_at")))
                .select("jkey", seconds_between(F.col("started_at"), F.col("ended_at")).alias("_d")))
     per_rule = history.groupBy("jkey").agg(F.count(F.lit(1)).alias("n_history"), F.sum("_d").alias("_rs"))
-    per_proc = (per_rule.join(rules.select(F.col("jid").alias("jkey"), "sp_name"), "jkey")
-                .groupBy("sp_name").agg(F.sum("n_history").alias("_pn"), F.sum("_rs").alias("_ps")))
+    per_proc = (per_rule.join(rules.select(F.col("jid").alias("jkey"), norm(F.col("sp_name")).alias("_proc")), "jkey")
+                .groupBy("_proc").agg(F.sum("n_history").alias("_pn"), F.sum("_rs").alias("_ps")))
     n = F.coalesce(F.col("n_history"), F.lit(0))
     expected = F.when(n > 0, F.col("_rs") / n).otherwise(F.col("_ps") / F.col("_pn"))
     basis = F.when(n > 0, F.lit("rule")).when(F.col("_pn") > 0, F.lit("procedure"))
     runs = (plan.filter(F.col("run_ts") >= cut).select("jkey", "run_ts", "title", "sp_name")
-            .join(per_rule, "jkey", "left").join(per_proc, "sp_name", "left"))
+            .withColumn("_proc", norm(F.col("sp_name"))).join(per_rule, "jkey", "left").join(per_proc, "_proc", "left"))
     secs = F.floor(F.col("expected_seconds")).cast("decimal(18,6)")
     return (runs.select("jkey", "run_ts", "title", "sp_name", n.cast("long").alias("n_history"),
                         expected.alias("expected_seconds"), basis.alias("basis"))
@@ -317,7 +318,7 @@ def forecast_calibration(forecast: DataFrame, n_buckets: int = 10) -> DataFrame:
 
 def start_delay_trend(attempts: DataFrame, rules: DataFrame, late_seconds: int = LATE_START_SECONDS,
                       accuracy: int = 10_000) -> DataFrame:
-    """Start delay (started_at - run_ts) per procedure (sp_name) and week of run_ts (weeks start
+    """Start delay (started_at - run_ts) per procedure (sp_name, trimmed and in lower case) and week of run_ts (weeks start
     on Monday), so a dispatcher that slows down gradually shows before runs are missed.
 
     n_started, mean_delay_s and n_late (delay above late_seconds) are exact; p50_delay_s and
@@ -328,7 +329,7 @@ def start_delay_trend(attempts: DataFrame, rules: DataFrame, late_seconds: int =
     delay = seconds_between(F.col("run_ts"), F.col("started_at"))
     q = F.percentile_approx(F.col("_delay"), [0.5, 0.95], accuracy)
     return (attempts.filter(F.col("started_at").isNotNull() & F.col("run_ts").isNotNull())
-            .join(rules.select(F.col("jid").alias("jkey"), "sp_name"), "jkey", "left")
+            .join(rules.select(F.col("jid").alias("jkey"), norm(F.col("sp_name")).alias("sp_name")), "jkey", "left")
             .select("sp_name", F.to_date(F.date_trunc("week", F.col("run_ts"))).alias("week_start"),
                     delay.alias("_delay"))
             .groupBy("sp_name", "week_start")

@@ -97,7 +97,7 @@ def poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def queue_state_at(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The stored queue of as_of's day as it stood at as_of: unlogged slots, running flag."""
-    plan = occurrences(spark, tables_dir).filter(F.col("day") == F.lit(as_of.date()))
+    plan = occurrences(spark, tables_dir, as_of.date(), as_of.date())
     att = inputs.attempts(spark, tables_dir)
     pending = runlog.pending_at(plan, runlog.outcome_log(att), inputs.stored_log(spark, tables_dir), as_of)
     return runlog.mark_running(pending, att, as_of).select("jkey", "run_ts", "st_time", "title", "sp_name", "running")
@@ -124,25 +124,33 @@ def seed_log(spark: SparkSession, tables_dir: str, path: str) -> None:
     inputs.stored_log(spark, tables_dir).withColumn("source", F.lit("stored")).write.mode("overwrite").parquet(path)
 
 
-def append_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge outcomes of finished attempts into the stored log, skipping stored slots."""
-    path = f"{workspace(spark, 'log')}/outcome_log"
-    seed_log(spark, tables_dir, path)
+def _log_at(spark: SparkSession, tables_dir: str, log_path: str | None) -> str:
+    """The log to add to: the one at log_path, else a new copy of the stored outcome log."""
+    if log_path is None:
+        log_path = f"{workspace(spark, 'log')}/outcome_log"
+        seed_log(spark, tables_dir, log_path)
+    return log_path
+
+
+def append_log(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
+    """Merge outcomes of finished attempts into the log at log_path, skipping stored slots."""
+    path = _log_at(spark, tables_dir, log_path)
     append_outcomes(spark, path, runlog.outcome_log(inputs.attempts(spark, tables_dir)))
     return spark.read.parquet(path)
 
 
 def execute_due_batch(spark: SparkSession, tables_dir: str, tick: dt.datetime = BATCH_TICK,
-                      lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+                      lookback_minutes: int = LOOKBACK_MINUTES, log_path: str | None = None) -> DataFrame:
     """The polling job at one tick: the due runs in dispatch order with their outcome as seen
-    at the tick; finished outcomes are appended to the stored log."""
-    due = du.due_at_instant(occurrences(spark, tables_dir), tick, lookback_minutes)
+    at the tick; finished outcomes are appended to the log at log_path, so that one poll after
+    another adds to the same log. Only the days of the look-back are planned."""
+    first = (tick - dt.timedelta(minutes=lookback_minutes)).date()
+    due = du.due_at_instant(occurrences(spark, tables_dir, first, tick.date()), tick, lookback_minutes)
     ordered = assign_keys(due.select("jkey", "run_ts", "class", "hierarchy"), list(du.DISPATCH_ORDER), "position")
     batch = runlog.batch_outcomes(ordered, inputs.attempts(spark, tables_dir), tick)
     batch = sinks.cut_lineage(batch.select(F.col("position").cast("int"), "jkey", "run_ts", "stat", "descr",
                                            "started_at", "ended_at"))
-    path = f"{workspace(spark, 'batch')}/outcome_log"
-    seed_log(spark, tables_dir, path)
+    path = _log_at(spark, tables_dir, log_path)
     finished = (batch.filter(F.col("stat").isin("success", "failure"))
                 .select("jkey", "run_ts", F.to_date("ended_at").alias("day"), "started_at", "ended_at", "stat", "descr"))
     append_outcomes(spark, path, finished)

@@ -52,7 +52,7 @@ def plan_vs_log_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_sla_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan, att, _, stored = _state(spark, tables_dir)
-    return runstats.daily_sla_report(runlog.plan_vs_log_status(plan, att, stored), plan)
+    return runstats.daily_sla_report(runlog.plan_vs_log_status(plan, att, stored))
 
 
 def unplanned_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +118,8 @@ def class_order_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_failure_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = AS_OF) -> DataFrame:
     """Forecast which runs planned from cutoff on will fail, from each rule's history before it."""
-    return runstats.failure_forecast(inputs.attempts(spark, tables_dir), inputs.rules(spark, tables_dir), cutoff)
+    return runstats.failure_forecast(inputs.attempts(spark, tables_dir), inputs.rules(spark, tables_dir),
+                                     occurrences(spark, tables_dir), cutoff)
 
 
 def rule_failure_forecast_scores(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = AS_OF) -> DataFrame:

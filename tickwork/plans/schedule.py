@@ -153,9 +153,10 @@ def store_plan(plan: DataFrame, path: str) -> DataFrame:
     return sinks.replace_occurrences(plan, path)
 
 
-def replace_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the full-range plan, replacing any earlier plan, and read it back."""
-    return store_plan(occurrences(spark, tables_dir), f"{workspace(spark, 'plan')}/plan")
+def replace_plan(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Store the full-range plan at path (a new folder, if none is given), replacing any earlier
+    plan there, and read it back."""
+    return store_plan(occurrences(spark, tables_dir), path or f"{workspace(spark, 'plan')}/plan")
 
 
 def assign_queue_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,11 +172,12 @@ def daily_queue(plan: DataFrame, day: dt.date) -> DataFrame:
         "qid", "jkey", "title", "sp_name", "st_time", "run_ts", "running", "day", "class", "hierarchy")
 
 
-def build_daily_queue(spark: SparkSession, tables_dir: str, day: dt.date = QUEUE_DAY) -> DataFrame:
+def build_daily_queue(spark: SparkSession, tables_dir: str, day: dt.date = QUEUE_DAY,
+                      path: str | None = None) -> DataFrame:
     """The nightly planning job: type and validate rules (quarantining bad rows), apply
     defaults, plan the day with rolling across month edges, number the queue and replace
-    the whole stored queue, partitioned by day."""
-    ws = workspace(spark, "queue")
+    the whole stored queue at path (a new folder, if none is given), partitioned by day."""
+    ws = path or workspace(spark, "queue")
     raw = inputs.raw(spark, tables_dir, "job_rules")
     sinks.write_table(tables.rule_rejects(raw), f"{ws}/rule_quarantine")
     rules = rl.apply_defaults(tables.typed_rules(raw))

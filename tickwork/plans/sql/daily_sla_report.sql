@@ -15,10 +15,10 @@ st AS (
   LEFT JOIN first_log l ON l.jkey = o.jkey AND l.run_ts = o.run_ts
 ),
 st2 AS (SELECT *, CAST(floor(epoch_us(started_at - run_ts) / 1000000) AS BIGINT) AS start_delay_s FROM st)
-SELECT o.day, count(*) AS n_planned,
+SELECT CAST(s.run_ts AS DATE) AS day, count(*) AS n_planned,
   count(*) FILTER (WHERE s.status = 'success') AS n_success,
   count(*) FILTER (WHERE s.status = 'failure') AS n_failure,
   count(*) FILTER (WHERE s.status = 'running') AS n_running,
   count(*) FILTER (WHERE s.status = 'missed') AS n_missed,
   count(*) FILTER (WHERE s.started_at IS NOT NULL AND s.start_delay_s > 900) AS n_late
-FROM st2 s JOIN occ o USING (jkey, run_ts) GROUP BY o.day
+FROM st2 s GROUP BY 1

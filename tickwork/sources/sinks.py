@@ -17,8 +17,7 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_occurrences(df: DataFrame, path: str) -> DataFrame:
@@ -27,10 +26,8 @@ def replace_occurrences(df: DataFrame, path: str) -> DataFrame:
     Static overwrite: every earlier day is removed, including days that now have
     no rows (a dynamic partition overwrite would keep them).
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    df.write.mode("overwrite").partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -39,10 +36,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 def union_new_rows(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """Rows of new whose key is in no stored row (NULL keys never match)."""
     keyed = F.lit(True)

@@ -58,8 +58,7 @@ def dedupe_attempts(raw_attempts: DataFrame) -> DataFrame:
     Redelivered copies differ only in delivered_at; the values of the copy
     delivered first are kept. Should two copies arrive at the same instant, a
     finished report wins over an unfinished one. Aggregating a struct led by
-    delivered_at keeps this a single hash aggregate with map-side combining,
-    so a slot redelivered many times never gathers its copies in one place.
+    delivered_at combines copies before the shuffle (Spark sorts for it), so a slot redelivered many times never gathers its copies in one place.
     """
     first = F.min(F.struct("delivered_at", F.col("ended_at").isNull().alias("open"),
                            "started_at", "ended_at", "error_message")).alias("f")
@@ -73,18 +72,14 @@ def dedupe_attempts(raw_attempts: DataFrame) -> DataFrame:
 
 def dedupe_step_events(raw_events: DataFrame) -> DataFrame:
     """One row per event_id (repeats are identical copies), with procedure and
-    section names trimmed and lower-cased."""
-    return (raw_events.dropDuplicates(["event_id"])
-            .withColumns({"proc_name": norm(F.col("proc_name")), "section": norm(F.col("section"))})
-            .select("event_id", "ts", "proc_name", "run_id", "kind", "section", "message"))
-
-
-def normalise_status(c):
-    """Stored outcome text such as 'Success' or 'FAILURE ' to 'success' / 'failure'."""
-    return norm(c)
+    section names trimmed and lower-cased. Rows are dealt by run, so that work per run
+    needs no further shuffle."""
+    return (raw_events.withColumns({"proc_name": norm(F.col("proc_name")), "section": norm(F.col("section"))})
+            .select("event_id", "ts", "proc_name", "run_id", "kind", "section", "message")
+            .repartition("proc_name", "run_id").distinct())
 
 
 __all__ = [
     "read_table", "typed_rules", "rule_rejects", "typed_holidays", "holiday_rejects",
-    "dedupe_attempts", "dedupe_step_events", "normalise_status", "strip_ws",
+    "dedupe_attempts", "dedupe_step_events", "strip_ws",
 ]
