@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +30,14 @@ PACK = ("tokens array<int>, positions array<int>, loss array<boolean>, "
         "nodes array<struct<start:int, end:int, sees:array<struct<start:int, end:int>>>>, "
         "conversations array<struct<conv_id:bigint, node:int>>")
 
+_RANGE = [("start", pa.int32()), ("end", pa.int32())]
+_PACK = pa.schema([("tokens", pa.list_(pa.int32())), ("positions", pa.list_(pa.int32())), ("loss", pa.list_(pa.bool_())),
+                   ("nodes", pa.list_(pa.struct([*_RANGE, ("sees", pa.list_(pa.struct(_RANGE)))]))),
+                   ("conversations", pa.list_(pa.struct([("conv_id", pa.int64()), ("node", pa.int32())])))])
+READ = "conv_id long, formatted string, turns array<struct<role:string, text:string>>, learned string"
+_READ = pa.schema([("conv_id", pa.int64()), ("formatted", pa.string()),
+                   ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))), ("learned", pa.string())])
+
 
 def escape(text: str) -> str:
     """text with a backslash in every control string, also in those that have some already."""
@@ -120,12 +128,12 @@ def pack_conversations(turns: DataFrame, max_tokens: int = 32_768, max_conversat
              .withColumn("path", F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"]))))
     ordered = whole.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").select("conv_id", "turns")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = ((None if pd.isna(c) else int(c), [(t["role"], t["text"]) for t in ts]) for b in batches for c, ts in zip(b["conv_id"], b["turns"]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((r["conv_id"], [(t["role"], t["text"]) for t in r["turns"]]) for b in batches for r in b.to_pylist())
         for pack in _packs(rows, max_tokens, max_conversations):
-            yield pd.DataFrame([pack])
+            yield pa.RecordBatch.from_arrays([pa.array([pack[f.name]], f.type) for f in _PACK], schema=_PACK)
 
-    return ordered.mapInPandas(run, PACK)
+    return ordered.mapInArrow(run, PACK)
 
 
 def decode(tokens: np.ndarray) -> tuple[str, list[tuple[str, str]]]:
@@ -146,20 +154,19 @@ def decode(tokens: np.ndarray) -> tuple[str, list[tuple[str, str]]]:
 def read_packs(packs: DataFrame) -> DataFrame:
     """Each conversation as a model sees it: conv_id, formatted (with control strings), turns (role, text), and learned,
     the text under the loss mask without escapes."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def conversations(tokens: np.ndarray, loss: np.ndarray, nodes: list[dict], ends: list[dict]) -> Iterator[tuple]:
+        for c in ends:
+            node = nodes[c["node"]]
+            seen = np.concatenate([np.arange(x["start"], x["end"]) for x in [*node["sees"], node]])
+            formatted, turns = decode(tokens[seen])
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], loss[seen], [False]]).astype(np.int8)))
+            learned = "".join(unescape(tokens[seen[a:b]].astype(np.uint8).tobytes().decode()) for a, b in zip(edges[::2], edges[1::2]))
+            yield c["conv_id"], formatted, [{"role": r, "text": t} for r, t in turns], learned
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pack in batch.itertuples():
-                out = []
-                for c in pack.conversations:
-                    node = pack.nodes[c["node"]]
-                    ranges = [(x["start"], x["end"]) for x in node["sees"]] + [(node["start"], node["end"])]
-                    seen = np.concatenate([np.arange(*r) for r in ranges])
-                    tokens, loss = pack.tokens[seen], pack.loss[seen].astype(bool)
-                    formatted, turns = decode(tokens)
-                    edges = np.flatnonzero(np.diff(np.concatenate([[False], loss, [False]]).astype(np.int8)))
-                    learned = "".join(unescape(tokens[a:b].astype(np.uint8).tobytes().decode()) for a, b in zip(edges[::2], edges[1::2]))
-                    out.append((c["conv_id"], formatted, [{"role": r, "text": t} for r, t in turns], learned))
-                yield pd.DataFrame(out, columns=["conv_id", "formatted", "turns", "learned"])
-
-    return packs.select("tokens", "loss", "nodes", "conversations").mapInPandas(
-        run, "conv_id long, formatted string, turns array<struct<role:string, text:string>>, learned string")
+            for tokens, loss, nodes, ends in zip(*batch.columns):
+                rows = conversations(tokens.values.to_numpy(), loss.values.to_numpy(zero_copy_only=False), nodes.as_py(), ends.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _READ)], schema=_READ)
+
+    return packs.select("tokens", "loss", "nodes", "conversations").mapInArrow(run, READ)
