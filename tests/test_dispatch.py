@@ -175,9 +175,9 @@ def test_missed_causes_cover_outage_blocking_crowding_and_the_rest(spark):
              if not t("08:20") < x < t("08:45")]
     t_df = spark.createDataFrame([(x,) for x in ticks], "tick timestamp_ntz")
     slots = [(1, t("08:22"), None, None), (5, t("08:05"), None, None),
-             (2, t("09:00"), 7, 1), (3, t("09:00"), 7, 2), (4, t("09:00"), None, None)]
+             (2, t("08:55"), 7, 1), (3, t("09:00"), 7, 2), (4, t("09:00"), None, None)]
     p = plan_of(spark, slots)
-    att = spark.createDataFrame([(2, t("09:00"), t("09:00"), t("09:40"))],
+    att = spark.createDataFrame([(2, t("08:55"), t("08:55"), t("09:40"))],
                                 "jkey long, run_ts timestamp_ntz, started_at timestamp_ntz, ended_at timestamp_ntz")
     stored = spark.createDataFrame([], "jkey long, run_ts timestamp_ntz, lid long")
     rules_df = spark.createDataFrame([(k, c, h) for k, _, c, h in slots], "jid long, class int, hierarchy int")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwork.functions.text import norm
-from tickwork.functions.timeutil import whole_minutes, whole_seconds
+from tickwork.functions.timeutil import epoch_micros, whole_minutes, whole_seconds
 from tickwork.operators.keys import duplicate_keys, orphans
 
 SLOT = ["jkey", "run_ts"]
@@ -164,30 +164,35 @@ def drift_by_rule(diff: DataFrame) -> DataFrame:
 
 
 def missed_causes(missed: DataFrame, plan: DataFrame, due: DataFrame, backlog: DataFrame,
-                  attempts: DataFrame, rules: DataFrame) -> DataFrame:
+                  attempts: DataFrame, rules: DataFrame, stale_hours: int = 24) -> DataFrame:
     """Why each missed run was missed, with the evidence.
 
     For each missed slot: n_ticks (polls that saw it due), last_tick (the last of them),
     waiting_at_last_tick (runs of that poll not yet started, from backlog), and
-    blocking_hierarchy, the lowest hierarchy of its class whose run of the same run_ts had
-    started but not ended by last_tick. cause is the first that applies: 'no_poll' (no
+    blocking_hierarchy, the lowest hierarchy of its class of which a run, planned for any moment,
+    had started but not ended by last_tick. A run that never reports an end counts as running
+    for stale_hours. cause is the first that applies: 'no_poll' (no
     poll saw it), 'class_blocked' (a lower hierarchy of its class was still running),
     'crowded' (other runs were waiting at its last poll too), else 'unexplained'.
 
-    All slots of one run_ts share their polls, so the blocking check needs only the last
-    poll per run_ts and one hash aggregate per (class, run_ts); no pairs of runs are formed.
+    Runs meet last polls by class and hour, so a run is compared only with the polls of the
+    hours it ran in, and one row per (class, last_tick) comes out.
     """
     seen = due.groupBy(*SLOT).agg(F.count(F.lit(1)).alias("n_ticks"), F.max("tick").alias("last_tick"))
-    last_poll = due.groupBy("run_ts").agg(F.max("tick").alias("_t"))
-    running = (attempts.select(*SLOT, "started_at", "ended_at")
-               .join(rules.select(F.col("jid").alias("jkey"), "class", "hierarchy"), "jkey")
-               .filter(F.col("class").isNotNull() & F.col("hierarchy").isNotNull())
-               .join(last_poll, "run_ts")
-               .filter((F.col("started_at") <= F.col("_t")) & (F.col("ended_at").isNull() | (F.col("ended_at") > F.col("_t"))))
-               .groupBy("class", "run_ts").agg(F.min("hierarchy").alias("blocking_hierarchy")))
     waiting = backlog.select(F.col("tick").alias("last_tick"), F.col("n_waiting").alias("waiting_at_last_tick"))
     slots = (missed.select(*SLOT).join(plan.select(*SLOT, "class", "hierarchy"), SLOT, "left")
-             .join(seen, SLOT, "left").join(running, ["class", "run_ts"], "left").join(waiting, "last_tick", "left"))
+             .join(seen, SLOT, "left").join(waiting, "last_tick", "left"))
+    hour = F.lit(3_600_000_000)
+    polls = (slots.filter(F.col("class").isNotNull() & F.col("last_tick").isNotNull()).select("class", "last_tick").distinct()
+             .withColumn("_t", epoch_micros(F.col("last_tick"))).withColumn("_hour", F.floor(F.col("_t") / hour)))
+    start = epoch_micros(F.col("started_at"))
+    running = (attempts.select("jkey", start.alias("_s"), F.coalesce(epoch_micros(F.col("ended_at")), start + stale_hours * hour).alias("_e"))
+               .join(rules.select(F.col("jid").alias("jkey"), "class", "hierarchy"), "jkey")
+               .filter(F.col("class").isNotNull() & F.col("hierarchy").isNotNull() & (F.col("_e") > F.col("_s")))
+               .withColumn("_hour", F.explode(F.sequence(F.floor(F.col("_s") / hour), F.floor(F.col("_e") / hour))))
+               .join(polls, ["class", "_hour"]).filter((F.col("_s") <= F.col("_t")) & (F.col("_e") > F.col("_t")))
+               .groupBy("class", "last_tick").agg(F.min("hierarchy").alias("blocking_hierarchy")))
+    slots = slots.join(running, ["class", "last_tick"], "left")
     cause = (F.when(F.col("n_ticks").isNull(), F.lit("no_poll"))
              .when(F.col("hierarchy") > F.col("blocking_hierarchy"), F.lit("class_blocked"))
              .when(F.col("waiting_at_last_tick") > 1, F.lit("crowded"))

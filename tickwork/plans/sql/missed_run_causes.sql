@@ -17,13 +17,13 @@ due AS (
 ),
 waiting_per_tick AS (SELECT tick, count(*) FILTER (WHERE waiting) AS n_waiting FROM due GROUP BY tick),
 seen AS (SELECT jkey, run_ts, count(*) AS n_ticks, max(tick) AS last_tick FROM due GROUP BY jkey, run_ts),
-last_poll AS (SELECT run_ts, max(tick) AS t FROM due GROUP BY run_ts),
+polls AS (SELECT DISTINCT m.class, s.last_tick AS t FROM missed m JOIN seen s USING (jkey, run_ts)),
 blocking AS (
-  SELECT r.class, a.run_ts, min(r.hierarchy) AS blocking_hierarchy
-  FROM att a JOIN rules_d r ON r.jid = a.jkey JOIN last_poll p ON p.run_ts = a.run_ts
-  WHERE r.class IS NOT NULL AND r.hierarchy IS NOT NULL
-    AND a.started_at <= p.t AND (a.ended_at IS NULL OR a.ended_at > p.t)
-  GROUP BY r.class, a.run_ts
+  SELECT r.class, p.t, min(r.hierarchy) AS blocking_hierarchy
+  FROM att a JOIN rules_d r ON r.jid = a.jkey JOIN polls p ON p.class = r.class
+  WHERE r.hierarchy IS NOT NULL
+    AND a.started_at <= p.t AND coalesce(a.ended_at, a.started_at + INTERVAL 24 HOUR) > p.t
+  GROUP BY r.class, p.t
 )
 SELECT m.jkey, m.run_ts, m.class, m.hierarchy, coalesce(s.n_ticks, 0) AS n_ticks, s.last_tick,
   w.n_waiting AS waiting_at_last_tick, b.blocking_hierarchy,
@@ -33,5 +33,5 @@ SELECT m.jkey, m.run_ts, m.class, m.hierarchy, coalesce(s.n_ticks, 0) AS n_ticks
        ELSE 'unexplained' END AS cause
 FROM missed m
 LEFT JOIN seen s ON s.jkey = m.jkey AND s.run_ts = m.run_ts
-LEFT JOIN blocking b ON b.class = m.class AND b.run_ts = m.run_ts
+LEFT JOIN blocking b ON b.class = m.class AND b.t = s.last_tick
 LEFT JOIN waiting_per_tick w ON w.tick = s.last_tick
