@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("job_rules", "holiday_list", "poll_ticks", "run_attempts", "outcome_log", "step_events_raw")
+RAW_TABLES = ("job_rules", "holiday_list", "poll_ticks", "run_attempts", "outcome_log", "step_events_raw",
+              "rule_versions", "dispatches")
 
 
 def data_dir(name: str) -> str:

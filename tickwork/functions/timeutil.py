@@ -46,6 +46,11 @@ def epoch_micros(ts: Column) -> Column:
     return days * F.lit(_DAY_MICROS) + _micros_of_day(ts)
 
 
+def plus_micros(ts: Column, micros: Column) -> Column:
+    seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def plus_minutes(ts: Column, minutes: int) -> Column:
     return ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwork.functions.timeutil import epoch_minutes, plus_minutes, whole_seconds
+from tickwork.operators.keys import assign_keys
 
 LOOKBACK_MINUTES = 15
 
@@ -45,15 +46,21 @@ DISPATCH_ORDER = ("run_ts", "class", "hierarchy", "jkey")
 
 def order_due(due: DataFrame) -> DataFrame:
     """Add position 1, 2, ... within each tick in dispatch order: run_ts, class, hierarchy
-    (NULLs first), then jkey. A failed run never blocks later ones."""
-    w = Window.partitionBy("tick").orderBy(*[F.col(c).asc_nulls_first() for c in DISPATCH_ORDER])
-    return due.withColumn("position", F.row_number().over(w))
+    (NULLs first), then jkey. A failed run never blocks later ones.
+
+    All rows are numbered in order of tick and dispatch; a row's position is its number less
+    the tick's first. So a tick with many due runs is sorted by several tasks."""
+    numbered = assign_keys(due, ["tick", *DISPATCH_ORDER], "_n")
+    first = numbered.groupBy("tick").agg(F.min("_n").alias("_first"))
+    return (numbered.join(first, "tick").withColumn("position", (F.col("_n") - F.col("_first") + 1).cast("int"))
+            .drop("_n", "_first"))
 
 
 def first_due(due: DataFrame, k: int = 1) -> DataFrame:
     """The first k runs of each tick in dispatch order (planned as a window group limit,
     which keeps only k rows per tick before the shuffle)."""
-    return order_due(due).filter(F.col("position") <= k).select("tick", "jkey", "run_ts", "position")
+    w = Window.partitionBy("tick").orderBy(*[F.col(c).asc_nulls_first() for c in DISPATCH_ORDER])
+    return due.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k).select("tick", "jkey", "run_ts", "position")
 
 
 def first_due_per_class(due: DataFrame) -> DataFrame:
@@ -118,6 +125,30 @@ def due_at_instant(plan: DataFrame, tick: dt.datetime, lookback_minutes: int = L
     return plan.filter(F.col("run_ts").between(F.lit(lo), F.lit(tick)))
 
 
+def latest_due(starts: DataFrame, key: str, plan: DataFrame, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+    """For each row of starts (key, jkey, started_at), the latest run_ts planned for its rule in the look-back before
+    started_at. Rows without one are left out."""
+    b = _bucket(F.col("started_at"), lookback_minutes)
+    runs = plan.select("jkey", "run_ts", _bucket(F.col("run_ts"), lookback_minutes).alias("_b"))
+    return (starts.select(key, "jkey", "started_at", F.explode(F.array(b, b - 1)).alias("_b")).join(runs, ["jkey", "_b"])
+            .filter(F.col("run_ts").between(plus_minutes(F.col("started_at"), -lookback_minutes), F.col("started_at")))
+            .groupBy(key).agg(F.max("run_ts").alias("run_ts")))
+
+
+def first_poll_after(df: DataFrame, time_col: str, ticks: DataFrame, day: dt.date) -> DataFrame:
+    """Add tick, the first poll of the day at or after time_col; rows later than the day's last poll are left out. Times
+    before the day belong to its first poll. Joined by the minute, so no row is compared with every poll."""
+    start = F.lit(day).cast("timestamp_ntz")
+    polls = (ticks.filter(F.to_date("tick") == F.lit(day))
+             .select("tick", F.lag("tick").over(Window.partitionBy(F.to_date("tick")).orderBy("tick")).alias("_after"))
+             .withColumn("_minute", F.explode(F.sequence(F.date_trunc("minute", F.coalesce("_after", start)),
+                                                         F.date_trunc("minute", "tick"), F.expr("INTERVAL 1 MINUTE")))))
+    return (df.withColumn("_t", F.greatest(F.col(time_col), start)).withColumn("_minute", F.date_trunc("minute", "_t"))
+            .join(polls, "_minute")
+            .filter((F.col("_t") <= F.col("tick")) & (F.col("_after").isNull() | (F.col("_t") > F.col("_after"))))
+            .drop("_t", "_minute", "_after"))
+
+
 def backlog_at_ticks(due: DataFrame, starts: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per tick: runs due in its window (n_due), those not yet taken by the tick (n_waiting),
     the oldest waiting run_ts and how long it had waited (max_wait_seconds).

@@ -15,15 +15,16 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwork.functions.text import norm
 from tickwork.functions.timeutil import at_time, hhmmss
 from tickwork.functions.tokens import is_month_end, month_end_offset
 from tickwork.operators.calendar import bounded_broadcast, n_days, roll_table, workday_calendar
-from tickwork.operators.rules import plannable_rules, run_time_pairs
+from tickwork.operators.rules import apply_defaults, plannable_rules, run_time_pairs
 from tickwork.session import parallelism
+from tickwork.sources.tables import typed_rules
 
 
 def _month_start(d: dt.date) -> dt.date:
@@ -191,8 +192,14 @@ def rolled_entries(rules: DataFrame, rolls: DataFrame, pr: PlanRange) -> DataFra
 
 
 def plan_calendar(spark: SparkSession, holidays: DataFrame, pr: PlanRange) -> DataFrame:
-    """Roll table over the padded calendar range of pr."""
-    return roll_table(workday_calendar(spark, holidays, pr.calendar_start, pr.calendar_end))
+    """Roll table over the padded calendar range of pr. Reading it fails if there is so long without a working day that
+    dates from outside the padded range would roll into pr; widen months_before or months_after then."""
+    rolls = roll_table(workday_calendar(spark, holidays, pr.calendar_start, pr.calendar_end))
+    day = F.col("day")
+    missed = (((day == F.lit(pr.nominal_start)) & (F.coalesce("next_workday", F.lit(pr.start)) >= F.lit(pr.start)))
+              | ((day == F.lit(pr.nominal_end)) & (F.coalesce("prev_workday", F.lit(pr.end)) <= F.lit(pr.end))))
+    error = F.raise_error(F.lit(f"no working day for months around {pr.start} to {pr.end}: widen the planning range's margins"))
+    return rolls.withColumn("workday", F.when(missed, error.cast("boolean")).otherwise(F.col("workday")))
 
 
 def run_dates(rules: DataFrame, rolls: DataFrame, pr: PlanRange) -> DataFrame:
@@ -223,6 +230,20 @@ def build_occurrences(rules: DataFrame, rolls: DataFrame, pr: PlanRange) -> Data
                     "class", "hierarchy", "n_sources"))
 
 
+def plan_by_version(versions: DataFrame, rolls: DataFrame, pr: PlanRange) -> DataFrame:
+    """Planned runs where each rule (jid) has several versions, each in force from valid_from until the next one: every run
+    follows the version in force at run_ts. A version that is inactive or invalid plans nothing while in force. Of versions
+    from the same moment the one with the largest version_id counts, as the others are in force for no time."""
+    following = F.lead("valid_from").over(Window.partitionBy("jid").orderBy("valid_from", "version_id"))
+    after_start = F.col("valid_to").isNull() | (F.col("valid_to") > F.greatest(F.lit(pr.start).cast("timestamp_ntz"), "valid_from"))
+    in_force = versions.withColumn("valid_to", following).filter(after_start)
+    plan = build_occurrences(apply_defaults(typed_rules(in_force.withColumn("jid", F.col("version_id")))), rolls, pr)
+    spans = in_force.select(F.col("version_id"), F.col("jid"), "valid_from", "valid_to")
+    return (plan.withColumnRenamed("jkey", "version_id").join(spans, "version_id")
+            .filter((F.col("run_ts") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("run_ts") < F.col("valid_to"))))
+            .select(F.col("jid").alias("jkey"), "run_ts", "version_id", "title", "sp_name", "class", "hierarchy"))
+
+
 def holiday_shifted_runs(rules: DataFrame, rolls: DataFrame, pr: PlanRange) -> DataFrame:
     """Monthly and weekly nominal dates on non-working days that rolled ('next' / 'prev')
     onto a run day inside the range: jid, cadence, nominal_date, run_day, policy, shift_days."""

@@ -67,6 +67,20 @@ def missed_at(plan: DataFrame, attempts: DataFrame, stored: DataFrame, as_of: dt
             .withColumn("minutes_overdue", whole_minutes(F.col("run_ts"), F.lit(as_of))))
 
 
+def repaired_log(stored: DataFrame, slots: DataFrame) -> DataFrame:
+    """Stored log rows with their slot: their own run_ts, else the one in slots (lid, run_ts; inferred is true then). reason
+    says why a row can't stay: 'no slot', or 'surplus' where another row of the slot has a lower lid."""
+    found = slots.select("lid", F.col("run_ts").alias("_found"))
+    rows = (stored.join(found, "lid", "left")
+            .withColumns({"inferred": F.col("run_ts").isNull() & F.col("_found").isNotNull(),
+                          "run_ts": F.coalesce("run_ts", "_found"), "stat": norm(F.col("stat")),
+                          "day": F.coalesce(F.to_date("ended_at"), F.col("day"))}))
+    kept = rows.filter(F.col("run_ts").isNotNull()).groupBy(*SLOT).agg(F.min("lid").alias("_kept"))
+    reason = F.when(F.col("run_ts").isNull(), F.lit("no slot")).when(F.col("lid") != F.col("_kept"), F.lit("surplus"))
+    return (rows.join(kept, SLOT, "left").withColumn("reason", reason)
+            .select("lid", *SLOT, "day", "started_at", "ended_at", "stat", "descr", "inferred", "reason"))
+
+
 def first_stored(stored: DataFrame) -> DataFrame:
     """The lowest-lid stored row of each slot: jkey, run_ts, stat (normalised), started_at, ended_at."""
     first = F.min(F.struct("lid", norm(F.col("stat")).alias("stat"), "started_at", "ended_at")).alias("f")

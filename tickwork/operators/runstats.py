@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwork.functions.text import first_line, norm, strip_ws
-from tickwork.functions.timeutil import micros_between, seconds_between, whole_seconds
+from tickwork.functions.timeutil import epoch_micros, micros_between, plus_micros, seconds_between, whole_seconds
+from tickwork.operators.running import running
 
 LATE_START_SECONDS = 900
 
@@ -159,12 +160,17 @@ def redelivery_stats(raw_attempts: DataFrame) -> DataFrame:
             .select("day", "n_rows", (F.col("n_rows") - F.coalesce("n_first", F.lit(0))).alias("n_repeats")))
 
 
+def _class_runs(attempts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Attempts of rules that have a class and a place in its order."""
+    return (attempts.join(rules.select(F.col("jid").alias("jkey"), "class", "hierarchy"), "jkey")
+            .filter(F.col("class").isNotNull() & F.col("hierarchy").isNotNull())
+            .select("class", "run_ts", "jkey", "hierarchy", "started_at", "ended_at"))
+
+
 def class_order_breaches(attempts: DataFrame, rules: DataFrame) -> DataFrame:
     """Pairs of attempts of one class and slot time where the higher-hierarchy run started
     before the lower-hierarchy run had ended (or it never ended)."""
-    ranked = (attempts.join(rules.select(F.col("jid").alias("jkey"), "class", "hierarchy"), "jkey")
-              .filter(F.col("class").isNotNull() & F.col("hierarchy").isNotNull())
-              .select("class", "run_ts", "jkey", "hierarchy", "started_at", "ended_at"))
+    ranked = _class_runs(attempts, rules)
     e, l = ranked.alias("e"), ranked.alias("l")
     cond = ((F.col("e.class") == F.col("l.class")) & (F.col("e.run_ts") == F.col("l.run_ts"))
             & (F.col("e.hierarchy") < F.col("l.hierarchy"))
@@ -174,6 +180,53 @@ def class_order_breaches(attempts: DataFrame, rules: DataFrame) -> DataFrame:
                                   F.col("l.started_at").alias("later_started_at"))
 
 
+def overtaking_runs(attempts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each run that started before all runs of lower hierarchy of its class and slot time had ended: how many it
+    overtook (n_overtaken) and one of them (example_jkey).
+
+    No pairs of runs are formed. Levels of a class are numbered from 0 and grouped in blocks of 1, 2, 4, ... levels. The
+    levels below a run's own are a few whole blocks, and in each the ends after its start are counted by a running sum
+    from the latest moment back.
+    """
+    in_class = Window.partitionBy("class")
+    levels = (rules.filter(F.col("class").isNotNull() & F.col("hierarchy").isNotNull()).select("class", "hierarchy").distinct()
+              .withColumn("level", F.row_number().over(in_class.orderBy("hierarchy")) - 1)
+              .withColumn("sizes", F.sequence(F.lit(0), F.length(F.bin(F.count(F.lit(1)).over(in_class))) - 1)))
+    runs = _class_runs(attempts, rules).join(levels, ["class", "hierarchy"])
+    never = F.lit(-(1 << 62))
+    ends = (runs.select("class", "run_ts", "jkey", "level", F.explode("sizes").alias("size"), F.lit(1).alias("is_end"),
+                        F.coalesce(-epoch_micros(F.col("ended_at")), never).alias("back"))
+            .withColumn("block", F.expr("shiftright(level, size)")))
+    starts = (runs.select("class", "run_ts", "jkey", "level", F.explode("sizes").alias("size"), F.lit(0).alias("is_end"),
+                          (-epoch_micros(F.col("started_at"))).alias("back"))
+              .withColumn("block", F.expr("shiftright(level, size) - 1")).filter("block % 2 = 0"))
+    moments = ends.unionByName(starts).withColumn("minute", F.floor(F.col("back") / F.lit(60_000_000)))
+    counted = running(moments, ["class", "run_ts", "size", "block"], "minute", ["back", "is_end"],
+                      sums={"n": F.col("is_end")}, maxima={"example": F.when(F.col("is_end") == 1, F.col("jkey"))})
+    found = (counted.filter((F.col("is_end") == 0) & (F.col("n") > 0)).groupBy("jkey", "run_ts")
+             .agg(F.sum("n").alias("n_overtaken"), F.max("example").alias("example_jkey")))
+    return (runs.join(found, ["jkey", "run_ts"])
+            .select("jkey", "run_ts", "class", "hierarchy", "started_at", "n_overtaken", "example_jkey"))
+
+
+def class_chain_delay(attempts: DataFrame, rules: DataFrame) -> DataFrame:
+    """When the runs of each class and slot time would all have ended if every hierarchy had waited for the lower ones
+    (ordered_end), when they did (actual_end), and the difference in seconds (delay_s).
+
+    Runs of one hierarchy run side by side, so each hierarchy adds the time of its longest run. A run that ended before
+    it started counts as taking no time.
+    """
+    took = F.greatest(micros_between(F.col("started_at"), F.col("ended_at")), F.lit(0))
+    levels = (_class_runs(_finished(attempts), rules).groupBy("class", "run_ts", "hierarchy")
+              .agg(F.count(F.lit(1)).alias("n"), F.max(took).alias("took"), F.max("ended_at").alias("last")))
+    return (levels.groupBy("class", "run_ts")
+            .agg(F.sum("n").alias("n_runs"), F.count(F.lit(1)).alias("n_levels"), F.sum("took").alias("took"),
+                 F.max("last").alias("actual_end"))
+            .withColumn("ordered_end", plus_micros(F.col("run_ts"), F.col("took")))
+            .select("class", "run_ts", "n_runs", "n_levels", "ordered_end", "actual_end",
+                    seconds_between(F.col("actual_end"), F.col("ordered_end")).alias("delay_s")))
+
+
 def daily_sla_report(status: DataFrame, late_seconds: int = LATE_START_SECONDS) -> DataFrame:
     """Per plan day: planned, succeeded, failed, running, missed and late-started runs."""
     by = lambda v: F.count_if(F.col("status") == v)

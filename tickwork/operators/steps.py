@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwork.functions.text import norm, strip_ws
 from tickwork.functions.timeutil import epoch_micros, seconds_between, whole_seconds
+from tickwork.operators.running import running
 
 RUN = ["proc_name", "run_id"]
 
@@ -119,8 +120,7 @@ def attempt_step_match(summary: DataFrame, attempts: DataFrame, rules: DataFrame
 
     Finished attempts are expanded over the time buckets they span and equi-joined with runs
     on (procedure, bucket). Unfinished attempts stay candidates for every later run, so
-    they are matched as-of: a running max per (procedure, day) plus the max carried from
-    the procedure's earlier days.
+    they are matched as-of: a running max per procedure, taken minute by minute.
     """
     runs = summary.filter(F.col("started_at").isNotNull()).select(*RUN, F.col("started_at").alias("rs"))
     att = (attempts.join(rules.select(F.col("jid").alias("jkey"), norm(F.col("sp_name")).alias("proc_name")), "jkey")
@@ -136,20 +136,26 @@ def attempt_step_match(summary: DataFrame, attempts: DataFrame, rules: DataFrame
                 .groupBy(*RUN).agg(F.max("k").alias("k_fin")))
 
     open_att = att.filter(F.col("ended_at").isNull()).select("proc_name", F.col("started_at").alias("t"), key.alias("k"))
-    events = (runs.select("proc_name", "run_id", F.col("rs").alias("t"), F.lit(1).alias("o"))
+    # Only procedures with unfinished attempts can have such a match.
+    waiting = runs.join(open_att.select("proc_name").distinct(), "proc_name", "left_semi")
+    events = (waiting.select("proc_name", "run_id", F.col("rs").alias("t"), F.lit(1).alias("o"))
               .unionByName(open_att.select("proc_name", F.lit(None).cast("string").alias("run_id"), "t",
                                            F.lit(0).alias("o"), "k"), allowMissingColumns=True)
-              .withColumn("d", F.to_date("t")))
-    in_day = Window.partitionBy("proc_name", "d").orderBy("t", "o").rowsBetween(Window.unboundedPreceding, 0)
-    local = events.withColumn("k_local", F.max("k").over(in_day)).filter(F.col("o") == 1)
-    # One row per (procedure, day) with runs or unfinished attempts; the carry is the best
-    # unfinished attempt of the procedure's earlier days.
-    day_best = (events.groupBy("proc_name", "d").agg(F.max(F.when(F.col("o") == 0, F.col("k"))).alias("k_day")))
-    earlier = Window.partitionBy("proc_name").orderBy("d").rowsBetween(Window.unboundedPreceding, -1)
-    carry = day_best.select("proc_name", "d", F.max("k_day").over(earlier).alias("k_prior"))
-    best_open = (local.join(carry, ["proc_name", "d"], "left")
-                 .select(*RUN, F.greatest("k_local", "k_prior").alias("k_open")))
+              .withColumn("minute", F.date_trunc("minute", "t")))
+    best_open = (running(events, ["proc_name"], "minute", ["t", "o"], maxima={"k_open": F.col("k")})
+                 .filter(F.col("o") == 1).select(*RUN, "k_open"))
 
     best = (runs.select(*RUN).join(best_fin, RUN, "left").join(best_open, RUN, "left")
             .withColumn("k", F.greatest("k_fin", "k_open")))
     return best.select(*RUN, F.col("k.jkey").alias("jkey"), F.col("k.run_ts").alias("run_ts"))
+
+
+def masked_failures(summary: DataFrame, events: DataFrame, attempts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Runs whose attempt was logged as a success although the procedure logged errors, with the number of errors and
+    the first one's message. Only runs with errors are matched to attempts."""
+    errors = (events.filter(_kind("error")).groupBy(*RUN)
+              .agg(F.count(F.lit(1)).alias("n_errors"), F.min(F.struct("ts", "event_id", "message")).alias("e")))
+    ok = (attempts.filter(F.col("ended_at").isNotNull() & F.col("error_message").isNull()).select("jkey", "run_ts"))
+    return (attempt_step_match(summary.filter(F.col("n_errors") > 0), attempts, rules)
+            .join(ok, ["jkey", "run_ts"], "left_semi").join(errors, RUN)
+            .select(*RUN, "jkey", "run_ts", "n_errors", F.col("e.message").alias("first_error")))

@@ -43,6 +43,10 @@ def step_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_step_events(raw(spark, tables_dir, "step_events_raw"))
 
 
+def dispatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw(spark, tables_dir, "dispatches")
+
+
 def ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct poll instants (a poll recorded twice counts once)."""
     return raw(spark, tables_dir, "poll_ticks").select("tick").filter("tick IS NOT NULL").distinct()

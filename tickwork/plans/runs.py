@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwork.operators import expand, runlog, runstats
+from tickwork.operators import expand, runlog, runstats, workers
 from tickwork.operators.rules import apply_defaults
 from tickwork.plans import inputs
 from tickwork.plans.inputs import AS_OF, LOOKBACK_MINUTES, PLAN_END, PLAN_START
@@ -116,6 +116,30 @@ def class_order_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runstats.class_order_breaches(inputs.attempts(spark, tables_dir), inputs.raw(spark, tables_dir, "job_rules"))
 
 
+def overtaking_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs that did not wait for lower hierarchies of their class, and how many each overtook."""
+    return runstats.overtaking_runs(inputs.attempts(spark, tables_dir), inputs.raw(spark, tables_dir, "job_rules"))
+
+
+def class_chain_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much later dependent runs of a class would end if each hierarchy waited for the lower ones."""
+    return runstats.class_chain_delay(inputs.attempts(spark, tables_dir), inputs.raw(spark, tables_dir, "job_rules"))
+
+
+def _dispatch_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workers.dispatch_results(inputs.dispatches(spark, tables_dir), inputs.attempts(spark, tables_dir))
+
+
+def worker_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which everything sent to a worker was lost."""
+    return workers.worker_outages(_dispatch_results(spark, tables_dir))
+
+
+def rule_success_without_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule, the success rate with and without the runs that worker outages took."""
+    return workers.success_without_outages(_dispatch_results(spark, tables_dir))
+
+
 def rule_failure_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = AS_OF) -> DataFrame:
     """Forecast which runs planned from cutoff on will fail, from each rule's history before it."""
     return runstats.failure_forecast(inputs.attempts(spark, tables_dir), inputs.rules(spark, tables_dir),

@@ -141,6 +141,28 @@ def build_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occurrences(spark, tables_dir)
 
 
+def plan_from_csv(spark: SparkSession, rules_csv: str, holidays_csv: str, start: dt.date = PLAN_START,
+                  end: dt.date = PLAN_END) -> DataFrame:
+    """The plan of rules and holidays typed by hand into CSV files. Rows that do not convert are stored apart and don't
+    stop the others."""
+    ws = workspace(spark, "typed")
+    typed = {}
+    for name, path in (("job_rules", rules_csv), ("holiday_list", holidays_csv)):
+        text = tables.read_csv_text(spark, path, name)
+        sinks.write_table(tables.text_rejects(text, name), f"{ws}/{name}_text_quarantine")
+        typed[name] = sinks.write_table(tables.typed_text(text, name), f"{ws}/{name}")
+    sinks.write_table(tables.rule_rejects(typed["job_rules"]), f"{ws}/rule_quarantine")
+    sinks.write_table(tables.holiday_rejects(typed["holiday_list"]), f"{ws}/holiday_quarantine")
+    return expand.plan_for(spark, rl.apply_defaults(tables.typed_rules(typed["job_rules"])),
+                           tables.typed_holidays(typed["holiday_list"]), start, end)
+
+
+def plan_by_rule_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plan where rules change meanwhile: each run follows the version of its rule in force when it starts."""
+    pr = _plan_range()
+    return expand.plan_by_version(inputs.raw(spark, tables_dir, "rule_versions"), _rolls(spark, tables_dir, pr), pr)
+
+
 def holiday_shifted_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     pr = _plan_range()
     return expand.holiday_shifted_runs(inputs.rules(spark, tables_dir), _rolls(spark, tables_dir, pr), pr)

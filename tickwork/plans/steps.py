@@ -55,3 +55,10 @@ def approx_runs_per_proc_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attempt_step_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.attempt_step_match(st.run_summary(inputs.step_events(spark, tables_dir)),
                                  inputs.attempts(spark, tables_dir), inputs.raw(spark, tables_dir, "job_rules"))
+
+
+def masked_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs logged as successful although their procedure logged errors."""
+    events = inputs.step_events(spark, tables_dir)
+    return st.masked_failures(st.run_summary(events), events, inputs.attempts(spark, tables_dir),
+                              inputs.raw(spark, tables_dir, "job_rules"))

@@ -58,6 +58,20 @@ RAW_STEP_EVENTS = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+RULE_VERSIONS = T.StructType([
+    T.StructField("version_id", T.LongType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    *RAW_RULES.fields,
+])
+
+DISPATCHES = T.StructType([
+    T.StructField("dispatch_id", T.LongType()),
+    T.StructField("jkey", T.LongType()),
+    T.StructField("run_ts", T.TimestampNTZType()),
+    T.StructField("worker_id", T.LongType()),
+    T.StructField("dispatched_at", T.TimestampNTZType()),
+])
+
 RAW_TABLES = {
     "job_rules": RAW_RULES,
     "holiday_list": RAW_HOLIDAYS,
@@ -65,4 +79,6 @@ RAW_TABLES = {
     "run_attempts": RAW_ATTEMPTS,
     "outcome_log": OUTCOME_LOG,
     "step_events_raw": RAW_STEP_EVENTS,
+    "rule_versions": RULE_VERSIONS,
+    "dispatches": DISPATCHES,
 }

@@ -6,8 +6,9 @@ route rows that do not convert to a quarantine instead of guessing a value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwork.functions.text import flag_converts, norm, parse_flag, parse_mdy, strip_ws
 from tickwork.schemas import RAW_TABLES
@@ -18,6 +19,35 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_csv_text(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One raw table typed into CSV with a header line, all columns as text. Columns go by name, in any order and case.
+    Quoted fields may hold commas, doubled quotes and line breaks; an empty field is NULL and "" is empty text."""
+    text = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    return text.toDF(*[c.strip().lower() for c in text.columns]).select(*RAW_TABLES[name].fieldNames())
+
+
+def _number_columns(name: str) -> dict[str, Column]:
+    return {f.name: F.expr(f"try_cast(trim({f.name}) AS {f.dataType.simpleString()})")
+            for f in RAW_TABLES[name] if not isinstance(f.dataType, T.StringType)}
+
+
+def _numbers_convert(name: str) -> Column:
+    ok = F.lit(True)
+    for c, number in _number_columns(name).items():
+        ok = ok & (F.col(c).isNull() | number.isNotNull())
+    return ok
+
+
+def typed_text(text: DataFrame, name: str) -> DataFrame:
+    """Rows of a text table whose numbers convert, under the raw table's schema."""
+    return text.filter(_numbers_convert(name)).withColumns(_number_columns(name))
+
+
+def text_rejects(text: DataFrame, name: str) -> DataFrame:
+    """Rows of a text table with a number that does not convert, as typed."""
+    return text.filter(~_numbers_convert(name))
+
+
 # ---------------------------------------------------------------- rules
 
 RULE_FLAGS = ("active", "workdays")
