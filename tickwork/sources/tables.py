@@ -19,10 +19,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+#: What the CSV reader puts in place of an empty field. Were it empty text, "" would read as NULL too.
+_EMPTY_FIELD = "\ufdd0empty\ufdd0"
+
+
 def read_csv_text(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One raw table typed into CSV with a header line, all columns as text. Columns go by name, in any order and case.
     Quoted fields may hold commas, doubled quotes and line breaks; an empty field is NULL and "" is empty text."""
-    text = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    text = spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue=_EMPTY_FIELD)
     return text.toDF(*[c.strip().lower() for c in text.columns]).select(*RAW_TABLES[name].fieldNames())
 
 
