@@ -49,6 +49,12 @@ def test_topics(spark):
     assert got == ["licence", "contact", "listing", "prose", "prose"]
 
 
+def test_licence_notices_in_any_case(spark):
+    texts = ["COPYRIGHT", "ALL RIGHTS RESERVED", "All Rights Reserved", "LICENSED UNDER", "license under", "Licenced under"]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select(topic()).collect()
+    assert [r[0] for r in got] == ["licence"] * len(texts)
+
+
 def test_small_tables(spark, small_dir):
     got = mixed_sample(spark, small_dir)
     assert "text" not in got.columns and got.count() > 0.7 * spark.read.parquet(f"{small_dir}/documents.parquet").count()
