@@ -27,6 +27,16 @@ def test_candidates_equal_a_plain_search(spark):
                             (7, 0, "", value(4), value(4)), (7, 1, value(4), "", value(4))])
 
 
+@pytest.mark.parametrize("text, value, lead", [
+    ('x password: "Tr0ub4dor&3" y', "Tr0ub4dor&3", '"'), ("postgres://app:Xk9#mQ2z@db/prod", "Xk9#mQ2z", "postgres://app:"),
+    ('api_key = "QwErTyUiOpAsDfGhJkLz"', "QwErTyUiOpAsDfGhJkLz", '"'), ("host=a;DB_PASS=a!b;user=x", "a!b", "host=a;DB_PASS="),
+    ('passphrase: "correct horse battery"', "correct horse battery", '"'), ("PASSWORD=\nAPI_KEY=a", "a", "API_KEY="), ("password:\nhunter2.", "hunter2", ""),
+    ("redis://:p@ss@h/0", "p@ss", "redis://:"), ("token=" + "a" * 100_000, "a" * 100_000, "token=")])
+def test_named_values_of_any_length_and_characters(spark, text, value, lead):
+    got = candidates(spark.createDataFrame([(text,)], "text string")).collect()
+    assert [(r.value, r.lead) for r in got] == [(value, lead)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     docs = spark.createDataFrame([text(i) for i in range(400)], "text string, label int")

@@ -1,5 +1,5 @@
-"""Finds credentials in texts: long strings with digits are candidates, and a random forest drops those that are
-something else, such as checksums, numbers and file names."""
+"""Finds credentials in texts: long strings with digits, values that a credential word names and passwords in URLs are
+candidates, and a random forest drops those that are something else, such as checksums, numbers and file names."""
 
 from __future__ import annotations
 
@@ -10,14 +10,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: What a candidate is made of, and how long it is at least.
+#: What a candidate that nothing names is made of, and how long it is at least.
 VALUE = r"[A-Za-z0-9+/=_.~\-]{16,}"
 #: Words beside a candidate that speak for a credential, and those that speak for something else.
-FOR = r"(?i)token|secret|passw|api.?key|access.?key|private|auth|credential|bearer"
+FOR = r"(?i)token|secret|pass(?:w|phrase|\b)|pwd|api.?key|access.?key|private|auth|credential|bearer"
 AGAINST = r"(?i)sha|md5|hash|checksum|digest|commit|uuid|version|order|invoice|phone|card|call|file|path"
 
+_WORD = rf"(?:{FOR.removeprefix('(?i)')})"
+#: Between a credential word and its value: the rest of the name, = or :, a scheme and a quote. The value may stand in
+#: the next line, unless that has a name and value of its own. Of a URL with a password, only the password is a value.
+_LEAD = (rf"(?=[tspacb]){_WORD}(?:(?!{_WORD})[\w.\-])*+[\"'`\])]*+[ \t]*+(?:=[=>]?|:=?)(?:[ \t]*+(?=\S)|\s*+(?![\w.\-\"'`]*+[ \t]*+[:=]))"
+         r"(?:(?:bearer|basic)[ \t]++)?+[\"'`]?+(?![\w+]++://[^\s:/@]*+:[^\s@]++@)")
+#: A value in quotes goes on to the closing one; any other ends at white space or the next name and =, without
+#: closing punctuation.
+_NAMED = ("|".join(rf"(?<={q})(?:[^{q}\\\r\n]|\\.)++(?={q})" for q in "\"'`")
+          + r"|[^\s\"'`]\S*?(?=[\"'`)\]}>.,;]{0,3}+(?:\s|$)|[;&,][\w.\-]++=)")
+#: A password in a URL goes on to the last @ before a slash, or to the first one after it.
+_IN_URL = r"(://[^\s:/@]*+:)([^\s/]+(?=@)|(?:(?!://)[^\s@])++(?=@))"
+NAMED = rf"(?i)({_LEAD})({_NAMED})|{_IN_URL}"
+#: Stand around named values while a text is taken apart.
+_OPEN, _CLOSE = "\x01", "\x02"
+
 FEATURES = ["length", "digits", "capitals", "transitions", "variety", "dictionary", "slashes", "dots", "in_path", "in_address", "assigned", "quoted",
-            "words_for", "words_against"]
+            "words_for", "words_against", "punctuation", "spaces", "in_url"]
 
 
 def dictionary(docs: DataFrame, text: str = "text", size: int = 1000) -> list[str]:
@@ -28,22 +43,35 @@ def dictionary(docs: DataFrame, text: str = "text", size: int = 1000) -> list[st
 
 
 def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """docs without their text, once for each candidate: value, around (the word that holds it), before and after (two
-    words and one word beside that), and at (the number of that word). A column of docs with such a name is replaced.
-
-    Texts are split at white space, whole, so the cost is in proportion to their length. Null and empty texts have no
-    candidates; a candidate that stands in a text twice is given twice.
+    """docs without their text, once for each candidate: value, around (the word that holds it), lead (what stands before
+    it in that word), before and after (two words and one word beside that), and at (the number of that word). A column
+    of docs with such a name is replaced.
+
+    Candidates are runs of VALUE with a digit and, whatever their length and characters, values that follow a credential
+    word and = or :, and passwords in URLs. Texts are split at white space, whole, so the cost is in proportion to their
+    length; a named value in quotes counts as one word. Null and empty texts have no candidates; a candidate that stands
+    in a text twice is given twice.
     """
-    added = ["at", "around", "before", "after", "value"]
+    added = ["at", "around", "lead", "before", "after", "value"]
     kept = [c for c in docs.columns if c not in {text, *added}]
-    words = F.split(F.col(text), r"\s+")
-    long_ones = F.filter(F.transform(words, lambda w, i: F.when(F.length(w) >= 16, i)), lambda i: i.isNotNull())
-    beside = lambda i: F.struct(i.alias("at"), F.get("words", i).alias("around"), F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before"),
-                                F.coalesce(F.get("words", i + 1), F.lit("")).alias("after"))
-    return (docs.filter(F.col(text).rlike(r"\S{16}")).select(*kept, words.alias("words"), long_ones.alias("places"))
+    plain = lambda c: F.translate(c, _OPEN + _CLOSE, "")
+    marked = F.regexp_replace(plain(F.col(text)), NAMED, f"$1$3{_OPEN}$2$4{_CLOSE}")
+    pieces = F.regexp_extract_all(marked, F.lit(rf"^(?=\s)|(?:[^\s{_OPEN}]++|{_OPEN}[^{_CLOSE}]*+{_CLOSE})++"), F.lit(0))
+    words = F.when(F.col(text).rlike(NAMED), pieces).otherwise(F.split(F.col(text), r"\s+"))
+    places = F.filter(F.transform("words", lambda w, i: F.when((F.length(w) >= 16) | w.contains(_OPEN), i)), lambda i: i.isNotNull())
+    beside = lambda i: F.struct(i.alias("at"), F.get("words", i).alias("_marked"),
+                                plain(F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1))).alias("before"),
+                                plain(F.coalesce(F.get("words", i + 1), F.lit(""))).alias("after"))
+    found = lambda v, lead: F.struct(v.alias("value"), lead.alias("lead"))
+    named = F.transform(F.regexp_extract_all("_marked", F.lit(f"{_OPEN}([^{_CLOSE}]*){_CLOSE}"), F.lit(1)),
+                        lambda v: found(v, plain(F.split_part("_marked", F.concat(F.lit(_OPEN), v, F.lit(_CLOSE)), F.lit(1)))))
+    others = F.regexp_extract_all(F.regexp_replace("_marked", f"{_OPEN}[^{_CLOSE}]*{_CLOSE}", " "), F.lit(VALUE), F.lit(0))
+    runs = F.transform(F.filter(others, lambda v: v.rlike("[0-9]")), lambda v: found(v, F.split_part("around", v, F.lit(1))))
+    return (docs.filter(F.col(text).rlike(r"\S{16}") | F.col(text).rlike(NAMED)).select(*kept, words.alias("words"))
+            .select(*kept, "words", places.alias("places"))
             .select(*kept, F.explode(F.transform("places", beside)).alias("found")).select(*kept, "found.*")
-            .withColumn("value", F.explode(F.regexp_extract_all("around", F.lit(VALUE), F.lit(0))))
-            .filter(F.col("value").rlike("[0-9]")).select(*kept, *added))
+            .withColumn("around", plain(F.col("_marked")))
+            .withColumn("found", F.explode(F.concat(named, runs))).select("*", "found.*").select(*kept, *added))
 
 
 def with_features(found: DataFrame, words: list[str]) -> DataFrame:
@@ -52,7 +80,7 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / length
     letters = F.regexp_extract_all(F.lower(value), F.lit("[a-z]{4,}"), F.lit(0))
     known = F.filter(letters, lambda w: w.isin(words)) if words else F.array().cast("array<string>")
-    lead = F.concat_ws(" ", "before", F.split_part("around", value, F.lit(1)))
+    lead = F.concat_ws(" ", "before", "lead")
     near = lambda pattern: lead.rlike(pattern).cast("double")
     return found.withColumns({
         "length": length.cast("double"), "digits": share("[0-9]"), "capitals": share("[A-Z]"),
@@ -61,7 +89,8 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
         "dictionary": F.length(F.array_join(known, "")) / length,
         "slashes": share("/"), "dots": share(r"\."), "in_path": F.col("around").rlike(r"^\W*/|://|\w/\w+/").cast("double"),
         "in_address": F.col("around").contains("@").cast("double"), "assigned": F.rtrim(lead).rlike(r"[=:]\W*$").cast("double"),
-        "quoted": lead.rlike("[\"'`]$").cast("double") + F.col("around").rlike("^[\"'`]").cast("double"), "words_for": near(FOR), "words_against": near(AGAINST)})
+        "quoted": lead.rlike("[\"'`]$").cast("double") + F.col("around").rlike("^[\"'`]").cast("double"), "words_for": near(FOR), "words_against": near(AGAINST),
+        "punctuation": share(r"[^A-Za-z0-9\s]"), "spaces": share(r"\s"), "in_url": near(r"://[^\s:/@]*:$")})
 
 
 def train(findings: DataFrame, words: list[str], trees: int = 40, depth: int = 8, seed: int = 1) -> PipelineModel:
