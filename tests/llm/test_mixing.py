@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickwork.llm.mixing import document_dimensions, mixed_sample, rake, sample_to_shares, topic
+from tickwork.llm.mixing import byte_tokens, document_dimensions, mixed_sample, rake, sample_to_shares, topic
 
 
 def by_hand(table, rows, columns, sweeps=200):
@@ -36,6 +36,14 @@ def test_sample_meets_targets(spark):
     assert sorted(got.collect()) == sorted(sample_to_shares(docs, {"source": F.col("source"), "lang": F.col("lang")}, goals).collect())
 
 
+def test_shares_are_met_in_words_unless_told_otherwise(spark):
+    docs = spark.createDataFrame([(1, "a b", "short"), (2, "éééééééé èèèèèèèè", "long")], "doc_id long, text string, lang string")
+    goals = {"lang": spark.createDataFrame([("short", 0.5), ("long", 0.5)], "value string, share double")}
+    got = sample_to_shares(docs, {"lang": F.col("lang")}, goals).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.rate) for r in got) == [(1, 2, 1.0), (2, 2, 1.0)]
+    assert [r[0] for r in docs.select(byte_tokens()).collect()] == [1, 9]
+
+
 def test_empty_texts_and_no_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "", "a", "en"), (3, "word", "a", "en")], "doc_id long, text string, source string, lang string")
     got = sample_to_shares(docs, document_dimensions())

@@ -20,6 +20,17 @@ def topic(text: str = "text", patterns: dict[str, str] = TOPICS, other: str = "p
     return rest.otherwise(other)
 
 
+def word_tokens(text: str = "text") -> Column:
+    """How many words, separated by white space, a text has."""
+    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S+"))
+
+
+def byte_tokens(text: str = "text") -> Column:
+    """A cheaper estimate: four bytes of UTF-8 count as one token. Long words and scripts with several bytes a character
+    weigh more than by word_tokens."""
+    return F.ceil(F.octet_length(F.coalesce(F.col(text), F.lit(""))) / 4)
+
+
 def tempered_shares(cells: DataFrame, dimension: str, power: float) -> DataFrame:
     """Target shares (value, share) in proportion to each value's tokens to the given power. Under 1, large values
     give way to small ones; 1 keeps the shares as they are."""
@@ -73,14 +84,14 @@ def sample_to_shares(docs: DataFrame, dimensions: dict[str, Column], targets: di
     document and seed, so a task that runs again draws the same.
 
     Without targets, each dimension aims at tempered_shares with the given power. A null value of a dimension is
-    the value "unknown". tokens counts a text's tokens; without it, four bytes of UTF-8 count as one. Texts without
+    the value "unknown". tokens counts a text's tokens (word_tokens, if not given; byte_tokens is cheaper). Texts without
     tokens have no weight; their rate is that of their cell, or size if no other document is in it. Columns of docs
     named like an added one are replaced.
     """
     added = ("n_tokens", "rate", "copies")
     names = {d: f"_dim{i}" for i, d in enumerate(dimensions)}
     body = docs.drop(*added)
-    count = tokens if tokens is not None else F.ceil(F.octet_length(F.coalesce(F.col(text), F.lit(""))) / 4)
+    count = tokens if tokens is not None else word_tokens(text)
     facts = body.select("*", count.cast("long").alias("n_tokens"),
                         *(F.coalesce(dimensions[d].cast("string"), F.lit("unknown")).alias(a) for d, a in names.items()))
     cells = stored(facts.groupBy(*names.values()).agg(F.sum("n_tokens").cast("double").alias("weight")), "cells")
