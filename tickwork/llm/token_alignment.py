@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -168,7 +169,7 @@ def align(texts: list[str | None], both: Tokenizers) -> tuple[list[np.ndarray],
     often each occurs. All texts are aligned as one row of tokens, as every text ends a token on both sides."""
     pairs = [both.tokens(t) for t in texts]
     n_a, n_b = (np.array([len(p[k]) for p in pairs], np.int64) for k in (0, 1))
-    a, b = (np.fromiter((i for p in pairs for i in p[k]), np.int64, n.sum()) for k, n in ((0, n_a), (1, n_b)))
+    a, b = (np.fromiter(chain.from_iterable(p[k] for p in pairs), np.int64, n.sum()) for k, n in ((0, n_a), (1, n_b)))
     odd = irregular_groups(np.cumsum(both.lengths[0][a]), np.cumsum(both.lengths[1][b]))
     last_a, last_b = _cuts(len(a), odd[:, 0], odd[:, 1]), _cuts(len(b), odd[:, 2], odd[:, 3])
     group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
