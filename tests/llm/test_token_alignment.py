@@ -36,8 +36,8 @@ def test_irregular_groups_equal_a_merge_of_all_ends():
 
 def by_hand(texts, both):
     rows = []
-    for text in texts:
-        a, b = both.tokens(text)
+    for a, b in both.tokens(texts):
+        a, b = a.tolist(), b.tolist()
         ends_a, ends_b = (list(accumulate(len(names[i]) for i in ids)) for names, ids in ((both.bytes_a, a), (both.bytes_b, b)))
         groups, start = [], 0
         for end in sorted({*ends_a} & {*ends_b}):
@@ -65,10 +65,10 @@ def test_equals_counting_token_by_token(spark, files):
     assert align_tokens(docs.limit(0), *files).count() == 0
 
 
-def test_the_fast_encoding_is_the_same_one(files):
+def test_both_encodings_of_the_byte_level_vocabulary_agree(files):
     both, rng = Tokenizers(*files), random.Random(2)
-    for _ in range(2000):
+    assert both._fast_a is not None
+    for _ in range(3000):
         text = b"".join(rng.choice(both.bytes_a) for _ in range(rng.randrange(1, 12))).decode("utf-8", "ignore")
         assert both.a(text) == both._plain_a.encode(text, add_special_tokens=False).ids
-    assert both._fast_a is not None
     assert len(both.a(" " * 200_000 + "x")) == 200_000

@@ -9,7 +9,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,9 @@ from tickwork.llm.tables import slices, stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer runs of white space overflow tiktoken's stack.
 LONG_SPACE = 50_000
-#: Text whose links are counted together before they are shuffled, in bytes.
-BLOCK_BYTES = 8_000_000
+#: What pieces have in place of a blank.
+BLANK = "\u2581"
+NOTHING = np.zeros(0, np.int32)
 #: Groups with more links than this are counted by distinct ids.
 MANY_LINKS = 4096
 
@@ -51,16 +51,19 @@ class Tokenizers:
     def __init__(self, byte_bpe: bytes, pieces: bytes):
         self.byte_bpe, self.pieces = byte_bpe, pieces
 
-    def __getstate__(self) -> dict:
-        return {"byte_bpe": self.byte_bpe, "pieces": self.pieces}
+    def __reduce__(self) -> tuple:
+        return Tokenizers, (self.byte_bpe, self.pieces)
+
+    @cached_property
+    def _special_a(self) -> set[int]:
+        return {t["id"] for t in json.loads(self.byte_bpe)["added_tokens"]}
 
     @cached_property
     def bytes_a(self) -> list[bytes]:
         """What each id of the byte-level vocabulary stands for."""
-        byte = _byte_of_letter()
-        special = {t["id"] for t in json.loads(self.byte_bpe)["added_tokens"]}
-        return [t.encode() if i in special else bytes(byte[c] for c in t)
-                for i, t in enumerate(sorted(self._plain_a.get_vocab(), key=self._plain_a.get_vocab().get))]
+        parts, byte = json.loads(self.byte_bpe), _byte_of_letter()
+        names = parts["model"]["vocab"] | {t["content"]: t["id"] for t in parts["added_tokens"]}
+        return [t.encode() if i in self._special_a else bytes(byte[c] for c in t) for t, i in sorted(names.items(), key=lambda x: x[1])]
 
     @cached_property
     def _plain_a(self) -> tokenizers.Tokenizer:
@@ -75,8 +78,7 @@ class Tokenizers:
         merges = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
         if merges != sorted(merges):
             return None
-        special = {t["id"] for t in json.loads(self.byte_bpe)["added_tokens"]}
-        ranks = {b: i for i, b in enumerate(self.bytes_a) if i not in special}
+        ranks = {b: i for i, b in enumerate(self.bytes_a) if i not in self._special_a}
         return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def a(self, text: str) -> list[int]:
@@ -91,12 +93,9 @@ class Tokenizers:
     @cached_property
     def bytes_b(self) -> list[bytes]:
         piece = self._b.id_to_piece
-        return [bytes([int(piece(i)[3:5], 16)]) if self._b.is_byte(i) else piece(i).replace("▁", " ").encode()
+        return [bytes([int(piece(i)[3:5], 16)]) if self._b.is_byte(i) else piece(i).replace(BLANK, " ").encode()
                 for i in range(self._b.vocab_size())]
 
-    def b(self, text: str) -> list[int]:
-        return self._b.encode(text, num_threads=1)
-
     @cached_property
     def lengths(self) -> tuple[np.ndarray, np.ndarray]:
         return tuple(np.array([len(b) for b in side], np.int64) for side in (self.bytes_a, self.bytes_b))
@@ -106,13 +105,14 @@ class Tokenizers:
         """Every id in decimal, followed by each of the three separators."""
         return np.array([f"{i}{mark}".encode() for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in ",|;"], object)
 
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Ids by either tokenizer; none, unless both give back a blank and the text byte for byte."""
-        if not text:
-            return [], []
-        a, b, whole = self.a(f" {text}"), self.b(text), f" {text}".encode()
-        same = b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
-        return (a, b) if same else ([], [])
+    def tokens(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of each text by either tokenizer; none, unless both give back a blank and the text byte for byte."""
+        out = []
+        for text, b in zip(texts, self._b.encode([t or "" for t in texts], num_threads=1)):
+            a, whole = self.a(f" {text}") if text else [], f" {text}".encode()
+            same = b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
+            out.append((np.array(a, np.int32), np.array(b, np.int32)) if same else (NOTHING, NOTHING))
+        return out
 
 
 def irregular_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -167,9 +167,9 @@ def _distinct(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def align(texts: list[str | None], both: Tokenizers) -> tuple[list[np.ndarray], list[str], np.ndarray, np.ndarray]:
     """Counts (see COUNTS) and groups of each text, and its distinct links (text, A id, B id in one number) with how
     often each occurs. All texts are aligned as one row of tokens, as every text ends a token on both sides."""
-    pairs = [both.tokens(t) for t in texts]
+    pairs = both.tokens(texts)
     n_a, n_b = (np.array([len(p[k]) for p in pairs], np.int64) for k in (0, 1))
-    a, b = (np.fromiter(chain.from_iterable(p[k] for p in pairs), np.int64, n.sum()) for k, n in ((0, n_a), (1, n_b)))
+    a, b = (np.concatenate([NOTHING, *(p[k] for p in pairs)]).astype(np.int64) for k in (0, 1))
     odd = irregular_groups(np.cumsum(both.lengths[0][a]), np.cumsum(both.lengths[1][b]))
     last_a, last_b = _cuts(len(a), odd[:, 0], odd[:, 1]), _cuts(len(b), odd[:, 2], odd[:, 3])
     group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
@@ -236,7 +236,7 @@ def align_tokens(docs: DataFrame, byte_bpe: bytes, pieces: bytes, text: str = "t
         both = shared.value
         pairs_a_text = len(both.bytes_a) * len(both.bytes_b)
         for batch in batches:
-            for part in slices(batch, text, BLOCK_BYTES):
+            for part in slices(batch, text):
                 counts, groups, keys, times = align(part.column(text).to_pylist(), both)
                 if digest:
                     groups = [g and hashlib.sha256(g.encode()).hexdigest() for g in groups]
