@@ -1,11 +1,13 @@
 """Benchmark passages are found word for word, as a plain search over every window finds them."""
 
+import pickle
 import random
 import re
+import time
 
 import pytest
 
-from tickwork.llm.decontaminate import decontaminate, find_benchmark_text, hit_words, without_hits
+from tickwork.llm.decontaminate import _index, decontaminate, find_benchmark_text, hit_words, without_hits
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -53,6 +55,22 @@ def test_removes_spans_or_documents(spark):
     items = spark.createDataFrame([(1, passage), (None, "nothing here")], "item_id long, text string")
     assert [r.doc_id for r in decontaminate(docs, items).orderBy("doc_id").collect()] == [2, 3]
     kept = decontaminate(docs, items, 0.9).orderBy("doc_id").collect()
-    assert [r.text for r in kept] == ["Début. ! Fin.", "nothing here", None]
+    assert [(r.text, r.hits) for r in kept] == [("Début. ! Fin.", 0), ("nothing here", 0), (None, 0)]
     assert find_benchmark_text(docs, items.limit(0)).filter("size(hits) > 0").count() == 0
     assert find_benchmark_text(docs.limit(0), items).withColumn("text", without_hits()).count() == 0
+
+
+def test_many_spans_take_linear_time(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, f"{passage}, then so. " * 20_000)], "doc_id long, text string")
+    start = time.monotonic()
+    assert decontaminate(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"), 0.9).first().text == ", then so. " * 20_000
+    assert time.monotonic() - start < 60
+
+
+def test_the_index_of_a_large_benchmark_is_small():
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(5000)]
+    rows = [(str(i), " ".join(rng.choices(vocabulary, k=200))) for i in range(1500)] * 2
+    index = _index(rows, 10)
+    assert len(pickle.dumps(index)) < 10 * sum(len(t) for _, t in rows)

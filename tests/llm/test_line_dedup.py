@@ -1,5 +1,7 @@
 """Shared lines go from all documents but one; everything else stays as it was."""
 
+import time
+
 import pytest
 
 from helpers import assert_same, duck
@@ -36,3 +38,12 @@ def test_repeated_rows_are_one_document_and_no_rows_give_none(spark):
     assert drop_shared_lines(docs).filter("n_dropped > 0").count() == 0
     assert drop_shared_lines(docs, min_docs=2).filter("n_dropped > 0").count() == 2
     assert drop_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_very_long_texts_take_linear_time(spark):
+    long = "\n".join([LONG, *(f"line {i}" for i in range(100_000))])
+    docs = spark.createDataFrame([(1, long), (2, LONG), (3, LONG)], "doc_id long, text string")
+    start = time.monotonic()
+    got = drop_shared_lines(docs).filter("doc_id = 1").first()
+    assert got.text == long[len(LONG) + 1:] and (got.n_lines, got.n_dropped) == (100_001, 1)
+    assert time.monotonic() - start < 60  # splitting the text for every line would take over half an hour

@@ -1,6 +1,8 @@
 """Toxic documents that the model never saw are told from clean ones."""
 
+import math
 import os
+import random
 import zlib
 
 import pytest
@@ -39,3 +41,39 @@ def test_odd_texts_have_scores(spark, texts):
 @pytest.mark.parametrize("only", ["label = 0", "label > 1"])
 def test_without_toxic_examples_nothing_is_toxic(spark, texts, only):
     assert score(texts, train(texts.filter(only))).filter("toxicity >= 0.5").count() == 0
+
+
+def test_rare_toxic_words_are_learned(spark):
+    # made-up words: some of them stand for insults
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") for _ in range(rng.choice([2, 3, 4])))
+    insults, plain = ([word() + end for _ in range(n)] for n, end in ((300, "x"), (3000, "")))
+    rows = []
+    for i in range(10_000):
+        toxic = i % 4 == 0
+        text = rng.choices(plain, k=60) + (rng.choices(insults, k=2) if toxic else [])
+        rng.shuffle(text)
+        rows.append((i, " ".join(text), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, label int").repartition(8)
+    got = score(docs.filter("doc_id >= 8000"), train(docs.filter("doc_id < 8000"))).collect()
+    flagged = [r.label for r in got if r.toxicity >= 0.5]
+    assert sum(flagged) / sum(r.label for r in got) > 0.95 and sum(flagged) / len(flagged) > 0.95
+
+
+def test_scores_equal_a_sum_over_ngrams(spark, texts):
+    model = train(texts, steps=50)
+    mask = (1 << 32) - 1
+
+    def bucket(gram):
+        h = 0
+        for c in gram:
+            h = ((h ^ ord(c)) * 0x9E3779B1) & mask
+            h ^= h >> 15
+        return ((h * (len(gram) * 2 + 1)) & mask) >> 12
+
+    rows = [r.asDict() for r in score(texts, model).collect()]
+    for r in rows[::7]:
+        text = "\n" + (r["text"] or "").lower() + "\n"
+        found = {int(model.slot[bucket(text[i:i + n])]) for n in range(3, 8) for i in range(len(text) - n + 1)} - {-1}
+        z = model.bias + sum(model.weight[f] * model.ratio[f] for f in found)
+        assert r["toxicity"] == pytest.approx(1 / (1 + math.exp(-z)))

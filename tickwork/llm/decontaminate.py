@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,42 +26,52 @@ ADDED = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("hit
 
 @dataclass
 class Windows:
-    """Windows of benchmark items: for each length the sorted hashes, a filter of their low bits, and for each
-    hash the words of each window that has it with the items it stands in."""
-    by_length: dict[int, tuple[np.ndarray, np.ndarray]]
-    found: dict[int, dict[bytes, set[str]]]
-
-
-def _index(items: list[tuple[str, str]], n: int) -> Windows:
-    found: dict[int, dict[bytes, set[str]]] = {}
-    hashes: dict[int, list[int]] = {}
-    for item, text in items:
-        w = words(pa.array([text], pa.string()))
-        length = min(n, len(w.hash))
-        if length:
-            for first, h in zip(*(x.tolist() for x in windows(w, length))):
-                found.setdefault(h, {}).setdefault(w.text(first, first + length), set()).add(item)
-                hashes.setdefault(length, []).append(h)
+    """Windows of benchmark items: for each length the hashes, sorted, a filter of their low bits, where the words of each
+    begin and end in text, and which items have it (from first[i] to first[i + 1] in items)."""
+    text: bytes
+    names: list[str]
+    by_length: dict[int, tuple[np.ndarray, ...]]
+
+    def find(self, w: Words, length: int) -> Iterator[tuple[int, np.ndarray]]:
+        """First word of each window of this length in the texts that is one of these, words compared, and its items."""
+        every, low, begin, end, first, items = self.by_length[length]
+        at, h = windows(w, length)
+        maybe = np.flatnonzero(low[h & np.uint64(len(low) - 1)])
+        place = np.searchsorted(every, h[maybe])
+        last = np.searchsorted(every, h[maybe], "right")
+        for word, i, after in zip(at[maybe[place < last]].tolist(), place[place < last].tolist(), last[place < last].tolist()):
+            found = w.text(word, word + length)
+            for k in range(i, after):  # one, but for texts that share a hash
+                if self.text[begin[k]:end[k]] == found:
+                    yield word, items[first[k]:first[k + 1]]
+
+
+def _index(rows: list[tuple[str, str]], n: int) -> Windows:
+    names = sorted({item for item, _ in rows})
+    number = {item: i for i, item in enumerate(names)}
+    item = np.array([number[item] for item, _ in rows], np.int32)
+    w = words(pa.array([text for _, text in rows], pa.large_string()))
+    text = w.text(0, len(w.hash))
+    begin = np.cumsum(w.end - w.start + 1) - (w.end - w.start + 1)
+    counts = w.counts()
     by_length = {}
-    for length, values in hashes.items():
-        low = np.zeros(1 << 22, bool)
-        every = np.unique(np.array(values, np.uint64))
-        low[every & np.uint64(len(low) - 1)] = True
-        by_length[length] = every, low
-    return Windows(by_length, found)
-
-
-def _occurrences(w: Words, index: Windows) -> list[tuple[int, int, set[str]]]:
-    """(first word, word after the last, items) of every window of the index in the texts, words compared."""
-    out = []
-    for length, (every, low) in index.by_length.items():
+    for length in np.unique(np.minimum(counts[counts > 0], n)).tolist():
         first, h = windows(w, length)
-        maybe = np.flatnonzero(low[h & np.uint64(len(low) - 1)])
-        maybe = maybe[every[np.minimum(np.searchsorted(every, h[maybe]), len(every) - 1)] == h[maybe]]
-        for at, value in zip(first[maybe].tolist(), h[maybe].tolist()):
-            if items := index.found[value].get(w.text(at, at + length)):
-                out.append((at, at + length, items))
-    return out
+        own = (counts[w.row[first]] == length) | (length == n)
+        first, h = first[own], h[own]
+        start, stop = begin[first], begin[first + length - 1] + (w.end - w.start)[first + length - 1]
+        of = item[w.row[first]]
+        order = np.lexsort((of, h))
+        h, of, start, stop = h[order], of[order], start[order], stop[order]
+        new = np.append(True, h[1:] != h[:-1])
+        for k in np.flatnonzero(~new).tolist():  # the same words again, or others with the same hash
+            new[k] = text[start[k]:stop[k]] != text[start[k - 1]:stop[k - 1]]
+        kept = new | np.append(True, of[1:] != of[:-1])
+        entry = np.flatnonzero(new)
+        low = np.zeros(1 << 22, bool)
+        low[h & np.uint64(len(low) - 1)] = True
+        by_length[length] = h[entry], low, start[entry], stop[entry], np.append(np.cumsum(kept)[entry] - 1, kept.sum()), of[kept]
+    return Windows(text, names, by_length)
 
 
 def _scan(texts: pa.Array, index: Windows) -> list[pa.Array]:
@@ -68,10 +79,11 @@ def _scan(texts: pa.Array, index: Windows) -> list[pa.Array]:
     counts = w.counts()
     before = np.cumsum(counts) - counts
     hits: list[list[dict]] = [[] for _ in counts]
-    items: list[set[str]] = [set() for _ in counts]
-    for first, after, names in sorted(_occurrences(w, index), key=lambda x: x[:2]):
+    items: list[set[int]] = [set() for _ in counts]
+    found = [(first, first + length, numbers) for length in index.by_length for first, numbers in index.find(w, length)]
+    for first, after, numbers in sorted(found, key=lambda x: x[:2]):
         row = int(w.row[first])
-        items[row] |= names
+        items[row].update(numbers.tolist())
         span = {"first": first - int(before[row]), "last": after - 1 - int(before[row]),
                 "begin": int(w.start[first] - w.offsets[row]), "end": int(w.end[after - 1] - w.offsets[row])}
         if hits[row] and span["first"] <= hits[row][-1]["last"] + 1:
@@ -79,7 +91,7 @@ def _scan(texts: pa.Array, index: Windows) -> list[pa.Array]:
         else:
             hits[row].append(span)
     return [pa.array(counts, pa.int64()), pa.array(hits, pa.list_(pa.struct([(f.name, pa.int64()) for f in SPAN]))),
-            pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
+            pa.array([[index.names[i] for i in sorted(x)] for x in items], pa.list_(pa.string()))]
 
 
 def _passes(benchmark: DataFrame, text: str, item_id: str, limit: int) -> list[DataFrame]:
@@ -141,25 +153,28 @@ def hit_words(hits: str = "hits") -> F.Column:
 
 def without_hits(text: str = "text", hits: str = "hits") -> F.Column:
     """The text without the bytes that the hits cover."""
+    def kept(raw: F.Column) -> F.Column:
+        begins = F.concat(F.array(F.lit(0).cast("long")), F.transform(hits, lambda s: s["end"]))
+        ends = F.concat(F.transform(hits, lambda s: s["begin"]), F.array(F.octet_length(raw).cast("long")))
+        piece = lambda x: F.decode(F.substring(raw, x["b"].cast("int") + 1, (x["e"] - x["b"]).cast("int")), "UTF-8")
+        return F.array_join(F.transform(F.arrays_zip(begins.alias("b"), ends.alias("e")), piece), "")
+
     raw = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
-    piece = lambda begin, end: F.decode(F.substring(raw, begin + 1, end - begin), "UTF-8")
-    begins = F.concat(F.array(F.lit(0).cast("long")), F.transform(hits, lambda s: s["end"]))
-    ends = F.concat(F.transform(hits, lambda s: s["begin"]), F.array(F.octet_length(raw).cast("long")))
-    kept = F.transform(F.arrays_zip(begins.alias("b"), ends.alias("e")),
-                       lambda x: piece(x["b"].cast("int"), x["e"].cast("int")))
-    return F.when(F.size(hits) == 0, F.col(text)).otherwise(F.array_join(kept, ""))
+    return F.when(F.size(hits) == 0, F.col(text)).otherwise(F.transform(F.array(raw), kept)[0])  # encoded once
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, max_hit_share: float = 0.0, n: int = 10,
                   text: str = "text") -> DataFrame:
     """docs without benchmark text: documents with over max_hit_share of their words in hits go as a whole, the
-    others lose the hits. With 0, every document with a hit goes. Nulls and clashes: see find_benchmark_text."""
+    others lose the hits. With 0, every document with a hit goes. All columns of docs stay, whatever their names. Nulls:
+    see find_benchmark_text."""
+    own = {c: f"_own_{i}" for i, c in enumerate(docs.columns)}
     share = hit_words() / F.greatest("n_words", F.lit(1))
-    found = find_benchmark_text(docs, benchmark, n, text)
+    found = find_benchmark_text(docs.withColumnsRenamed(own), benchmark, n, own[text])
     clean = found.filter(share <= max_hit_share)
     if max_hit_share > 0:
-        clean = clean.withColumn(text, without_hits(text))
-    return clean.select(*(c for c in docs.columns if c not in ADDED.fieldNames()))
+        clean = clean.withColumn(own[text], without_hits(own[text]))
+    return clean.select(*(F.col(a).alias(c) for c, a in own.items()))
 
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:

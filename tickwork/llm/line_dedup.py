@@ -55,7 +55,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
     joined = rows.join(dropped, (rows[own[doc_id]] == dropped["doc"]) & (rows["version"] == dropped["version"]), "left")
     lines = _lines(own[text])
     kept_at = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-    kept = F.array_join(F.transform(kept_at, lambda i: F.get(lines, i)), "\n")
+    join_kept = lambda split: F.array_join(F.transform(kept_at, lambda i: F.get(split, i)), "\n")
+    kept = F.transform(F.array(lines), join_kept)[0]  # the text is split once, not for every line
     result = {text: F.when(F.col("gone").isNull(), F.coalesce(F.col(own[text]), F.lit(""))).otherwise(kept)}
     return joined.select(*(result.get(c, F.col(a)).alias(c) for c, a in own.items()),
                          F.size(lines).cast("long").alias("n_lines"),

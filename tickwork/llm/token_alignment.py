@@ -8,7 +8,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +46,11 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 class Tokenizers:
-    """Both tokenizers, made from the contents of their files in each Python worker that uses them."""
+    """Both tokenizers, made from the contents of their files."""
 
     def __init__(self, byte_bpe: bytes, pieces: bytes):
         self.byte_bpe, self.pieces = byte_bpe, pieces
 
-    def __reduce__(self) -> tuple:
-        return Tokenizers, (self.byte_bpe, self.pieces)
-
     @cached_property
     def _special_a(self) -> set[int]:
         return {t["id"] for t in json.loads(self.byte_bpe)["added_tokens"]}
@@ -115,6 +112,12 @@ class Tokenizers:
         return out
 
 
+@lru_cache(maxsize=1)
+def _made(byte_bpe: bytes, pieces: bytes) -> Tokenizers:
+    """A Python worker that runs many tasks makes the tokenizers once."""
+    return Tokenizers(byte_bpe, pieces)
+
+
 def irregular_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
     """Groups of tokens that aren't one-to-one, as rows of first and last token of A, first and last token of B.
 
@@ -230,10 +233,10 @@ def align_tokens(docs: DataFrame, byte_bpe: bytes, pieces: bytes, text: str = "t
     kept = [c for c in (docs.columns if keep is None else keep) if c not in added]
     source = docs.select(*dict.fromkeys([*kept, text]))
     own = source.select(*kept).schema.fields
-    shared = docs.sparkSession.sparkContext.broadcast(Tokenizers(byte_bpe, pieces))
+    shared = docs.sparkSession.sparkContext.broadcast((byte_bpe, pieces))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = shared.value
+        both = _made(*shared.value)
         pairs_a_text = len(both.bytes_a) * len(both.bytes_b)
         for batch in batches:
             for part in slices(batch, text):

@@ -58,14 +58,15 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(z, -60, 60)))
 
 
-def _most_telling(seen: DataFrame, toxic: int, clean: int, max_features: int) -> Model:
-    """Takes the buckets whose presence tells most about the label, and their log-count ratios."""
+def _telling(seen: DataFrame, toxic: int, clean: int, min_errors: float) -> Model:
+    """Takes the buckets whose share of toxic texts differs from that of clean ones by min_errors standard errors, and
+    their log-count ratios. There are no more than 2**BITS buckets."""
     p, q = (F.col("toxic") + 1) / (toxic + 2), (F.col("clean") + 1) / (clean + 2)
-    telling = F.abs(p - q) / F.sqrt(p * (1 - p) / (toxic + 2) + q * (1 - q) / (clean + 2))
-    best = seen.select("bucket", F.log(p / q).alias("ratio"), telling.alias("telling")).orderBy(F.desc("telling"), "bucket").limit(max_features).collect()
+    errors = F.abs(p - q) / F.sqrt(p * (1 - p) / (toxic + 2) + q * (1 - q) / (clean + 2))
+    best = seen.filter(errors >= min_errors).select(F.col("bucket").cast("int"), F.log(p / q).alias("ratio")).toArrow().sort_by("bucket")
     slot = np.full(1 << BITS, -1, np.int32)
-    slot[[r.bucket for r in best]] = np.arange(len(best))
-    return Model(slot, np.array([r.ratio for r in best]), np.zeros(len(best)), 0.0)
+    slot[best["bucket"].to_numpy()] = np.arange(len(best))
+    return Model(slot, best["ratio"].to_numpy(), np.zeros(len(best)), 0.0)
 
 
 def _fit(model: Model, row: np.ndarray, feature: np.ndarray, label: np.ndarray, penalty: float, steps: int) -> Model:
@@ -100,9 +101,12 @@ def _presence(labelled: DataFrame) -> DataFrame:
             .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def train(labelled: DataFrame, max_features: int = 2048, min_texts: int = 5, penalty: float = 1e-3, steps: int = 300) -> Model:
+def train(labelled: DataFrame, min_texts: int = 5, min_errors: float = 2.0, penalty: float = 1e-3, steps: int = 300) -> Model:
     """Fits the model on rows of text and label (0 or 1); rows without a label are left out.
 
+    Its features are all n-gram buckets that occur in at least min_texts texts and more often with one label than with the
+    other, beyond what chance explains. One that only toxic texts have always counts.
+
     Spark counts the n-grams and picks the features. The driver gets, for each text, which of them it has, so the
     caller bounds the number of rows. With no label 1, or none at all, all scores are
     near 0.
@@ -113,7 +117,7 @@ def train(labelled: DataFrame, max_features: int = 2048, min_texts: int = 5, pen
     if not toxic:
         return Model(np.full(1 << BITS, -1, np.int32), np.zeros(0), np.zeros(0), float(np.log(1e-3 / (clean + 1))))
     seen = _presence(labelled).filter(F.col("toxic") + F.col("clean") >= min_texts)
-    model = _most_telling(seen, toxic, clean, max_features)
+    model = _telling(seen, toxic, clean, min_errors)
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def present(texts: pa.Array) -> list[pa.Array]:
