@@ -69,17 +69,27 @@ def _telling(seen: DataFrame, toxic: int, clean: int, min_errors: float) -> Mode
     return Model(slot, best["ratio"].to_numpy(), np.zeros(len(best)), 0.0)
 
 
-def _fit(model: Model, row: np.ndarray, feature: np.ndarray, label: np.ndarray, penalty: float, steps: int) -> Model:
-    """Logistic regression with a square penalty, by gradient steps whose size each weight adapts (Adam)."""
-    x, n = model.ratio[feature], len(label)
-    w, mean, square = (np.zeros(len(model.ratio) + 1) for _ in range(3))  # the last one is the bias
+def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of as many values in a row as counts says each time."""
+    out = np.zeros(len(counts))
+    some = counts > 0
+    out[some] = np.add.reduceat(values, (np.cumsum(counts) - counts)[some]) if some.any() else 0
+    return out
+
+
+def _fit(model: Model, present: np.ndarray, feature: np.ndarray, label: np.ndarray, penalty: float, steps: int) -> Model:
+    """Logistic regression with a square penalty, by gradient steps whose size each weight adapts (Adam). present: how
+    many features each text has; feature: which, one text after another."""
+    n, ratio, texts = len(label), model.ratio, np.bincount(feature, minlength=len(model.ratio))
+    text = np.repeat(np.arange(n, dtype=np.int32), present)[np.argsort(feature, kind="stable")]  # of each feature in turn
+    w, mean, square = (np.zeros(len(ratio) + 1) for _ in range(3))  # the last one is the bias
     for step in range(1, steps + 1):
-        z = w[-1] + np.bincount(row, x * w[feature], n)
+        z = w[-1] + _sums((w[:-1] * ratio).astype(np.float32)[feature], present)
         error = 1 / (1 + np.exp(-np.clip(z, -60, 60))) - label
-        slope = np.append(np.bincount(feature, x * error[row], len(w) - 1) / n + penalty * w[:-1], error.mean())
+        slope = np.append(ratio * _sums(error.astype(np.float32)[text], texts) / n + penalty * w[:-1], error.mean())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         w = w - 0.05 * (1 - step / steps) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-    return Model(model.slot, model.ratio, w[:-1], float(w[-1]))
+    return Model(model.slot, ratio, w[:-1], float(w[-1]))
 
 
 def _presence(labelled: DataFrame) -> DataFrame:
@@ -101,7 +111,7 @@ def _presence(labelled: DataFrame) -> DataFrame:
             .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def train(labelled: DataFrame, min_texts: int = 5, min_errors: float = 2.0, penalty: float = 1e-3, steps: int = 300) -> Model:
+def train(labelled: DataFrame, min_texts: int = 5, min_errors: float = 2.0, penalty: float = 1e-3, steps: int = 150) -> Model:
     """Fits the model on rows of text and label (0 or 1); rows without a label are left out.
 
     Its features are all n-gram buckets that occur in at least min_texts texts and more often with one label than with the
@@ -126,9 +136,9 @@ def train(labelled: DataFrame, min_texts: int = 5, min_errors: float = 2.0, pena
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(feature, pa.int32()))]
 
     added = T.StructType([T.StructField("features", T.ArrayType(T.IntegerType()))])
-    rows = with_text_columns(labelled, "text", added, present, ["label"]).toPandas()
-    row = np.repeat(np.arange(len(rows)), rows["features"].map(len))
-    return _fit(model, row, np.concatenate(rows["features"].to_list()).astype(np.int64), rows["label"].to_numpy(float), penalty, steps)
+    rows = with_text_columns(labelled, "text", added, present, ["label"]).toArrow().combine_chunks()
+    features = rows["features"].combine_chunks()
+    return _fit(model, pa.compute.list_value_length(features).to_numpy(), features.flatten().to_numpy(), rows["label"].to_numpy().astype(float), penalty, steps)
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:
