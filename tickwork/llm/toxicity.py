@@ -82,10 +82,11 @@ def _fit(model: Model, present: np.ndarray, feature: np.ndarray, label: np.ndarr
     many features each text has; feature: which, one text after another."""
     n, ratio, texts = len(label), model.ratio, np.bincount(feature, minlength=len(model.ratio))
     text = np.repeat(np.arange(n, dtype=np.int32), present)[np.argsort(feature, kind="stable")]  # of each feature in turn
+    counts = np.where(label == 1, np.sqrt((n - label.sum() + 1) / label.sum()), 1)  # toxic texts are few, so each counts for more
     w, mean, square = (np.zeros(len(ratio) + 1) for _ in range(3))  # the last one is the bias
     for step in range(1, steps + 1):
         z = w[-1] + _sums((w[:-1] * ratio).astype(np.float32)[feature], present)
-        error = 1 / (1 + np.exp(-np.clip(z, -60, 60))) - label
+        error = counts * (1 / (1 + np.exp(-np.clip(z, -60, 60))) - label)
         slope = np.append(ratio * _sums(error.astype(np.float32)[text], texts) / n + penalty * w[:-1], error.mean())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         w = w - 0.05 * (1 - step / steps) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
@@ -111,11 +112,11 @@ def _presence(labelled: DataFrame) -> DataFrame:
             .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def train(labelled: DataFrame, min_texts: int = 5, min_errors: float = 2.0, penalty: float = 1e-3, steps: int = 150) -> Model:
+def train(labelled: DataFrame, min_texts: int = 5, min_errors: float = 2.4, penalty: float = 3e-3, steps: int = 300) -> Model:
     """Fits the model on rows of text and label (0 or 1); rows without a label are left out.
 
     Its features are all n-gram buckets that occur in at least min_texts texts and more often with one label than with the
-    other, beyond what chance explains. One that only toxic texts have always counts.
+    other, by at least min_errors standard errors.
 
     Spark counts the n-grams and picks the features. The driver gets, for each text, which of them it has, so the
     caller bounds the number of rows. With no label 1, or none at all, all scores are
