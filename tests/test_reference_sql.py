@@ -23,7 +23,8 @@ def test_small_tables(spark, small_dir, name):
 ODD_SET = ["load_rules", "rule_rejects", "load_holidays", "holiday_rejects", "invalid_rule_tokens", "build_occurrences",
            "load_attempts", "attempt_key_violations", "log_key_violations", "redelivery_stats", "plan_vs_log_status",
            "load_step_events", "run_summary", "section_timeline", "out_of_order_events", "errors_outside_sections",
-           "queue_backlog_at_ticks", "duration_forecast", "missed_run_causes"]
+           "queue_backlog_at_ticks", "duration_forecast", "missed_run_causes", "hung_runs", "run_time_shifts",
+           "redundant_rules", "backfill_queue", "attempt_step_match"]
 
 
 @pytest.mark.parametrize("name", ODD_SET)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.functions.text import flag_converts, norm, parse_flag
+from tickwork.functions.timeutil import epoch_minutes
 from tickwork.operators.calendar import calendar_days
 from tickwork.operators.rules import apply_defaults, rule_is_valid
 
@@ -58,3 +59,29 @@ def procedure_overlaps(plan: DataFrame) -> DataFrame:
             .groupBy("procedure", "run_ts")
             .agg(F.count(F.lit(1)).alias("n_rules"), F.array_sort(F.collect_list("jkey")).alias("jkeys"))
             .filter(F.col("n_rules") >= 2))
+
+
+def redundant_rules(plan: DataFrame) -> DataFrame:
+    """Rules (jid) whose every planned run is also one of another rule of the same procedure (covered_by), with the number
+    of their runs and of the further runs of the other. Of two rules with the same runs only the higher jid is listed, so
+    all listed rules can go at once. Rules without a procedure are left out.
+
+    The minutes of an hour in which a rule runs are the bits of one number. Only rules that share the hour in which the
+    fewest rules of the procedure run are compared in full.
+    """
+    hours = (plan.select(norm(F.col("sp_name")).alias("procedure"), F.col("jkey").alias("jid"), epoch_minutes(F.col("run_ts")).alias("m"))
+             .filter(F.col("procedure").isNotNull()).groupBy("procedure", "jid", F.floor(F.col("m") / 60).alias("hour"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(m % 60)))").alias("minutes")))
+    totals = hours.groupBy("jid").agg(F.sum(F.bit_count("minutes")).cast("long").alias("n"))
+    crowd = hours.groupBy("procedure", "hour").agg(F.count(F.lit(1)).alias("n_rules"))
+    quiet = (hours.join(crowd, ["procedure", "hour"]).groupBy("procedure", "jid")
+             .agg(F.min(F.struct("n_rules", "hour", "minutes")).alias("q")).select("procedure", "jid", "q.hour", "q.minutes"))
+    other = hours.select("procedure", "hour", F.col("jid").alias("covered_by"), F.col("minutes").alias("theirs"))
+    inside = F.col("minutes").bitwiseAND(F.bitwise_not(F.coalesce("theirs", F.lit(0).cast("long")))) == 0
+    pairs = (quiet.join(other, ["procedure", "hour"]).filter((F.col("jid") != F.col("covered_by")) & inside)
+             .join(totals, "jid").join(totals.select(F.col("jid").alias("covered_by"), F.col("n").alias("n_by")), "covered_by")
+             .filter((F.col("n") < F.col("n_by")) | (F.col("n") == F.col("n_by")) & (F.col("covered_by") < F.col("jid")))
+             .select("procedure", "jid", "covered_by", "n", "n_by"))
+    compared = pairs.join(hours, ["procedure", "jid"]).join(other, ["procedure", "covered_by", "hour"], "left")
+    return (compared.groupBy("jid", "covered_by", "procedure", "n", "n_by").agg(F.every(inside).alias("covers")).filter("covers")
+            .select("jid", "covered_by", "procedure", F.col("n").alias("n_runs"), (F.col("n_by") - F.col("n")).alias("n_extra")))

@@ -213,3 +213,17 @@ def missed_causes(missed: DataFrame, plan: DataFrame, due: DataFrame, backlog: D
              .otherwise(F.lit("unexplained")))
     return slots.select(*SLOT, "class", "hierarchy", F.coalesce("n_ticks", F.lit(0)).cast("long").alias("n_ticks"),
                         "last_tick", "waiting_at_last_tick", "blocking_hierarchy", cause.alias("cause"))
+
+
+def runs_to_repeat(status: DataFrame, plan: DataFrame) -> DataFrame:
+    """Planned runs that must run again: those at fault (failed or missed), and those of the same class and moment that a
+    run at fault with a lower hierarchy comes before. reason is the status of a run at fault, else 'upstream'; caused_by is
+    then the run at fault with the lowest hierarchy. Runs without a class or hierarchy depend on no other."""
+    runs = status.select(*SLOT, "status").join(plan.select(*SLOT, "class", "hierarchy"), SLOT)
+    at_fault = F.col("status").isin("failure", "missed")
+    first = (runs.filter(at_fault & F.col("class").isNotNull() & F.col("hierarchy").isNotNull())
+             .groupBy("class", "run_ts").agg(F.min(F.struct("hierarchy", "jkey")).alias("first")))
+    behind = F.coalesce(F.col("first.hierarchy") < F.col("hierarchy"), F.lit(False))
+    return (runs.join(first, ["class", "run_ts"], "left").filter(at_fault | behind)
+            .select(*SLOT, "class", "hierarchy", F.when(at_fault, F.col("status")).otherwise("upstream").alias("reason"),
+                    F.when(~at_fault, F.col("first.jkey")).alias("caused_by")))

@@ -17,6 +17,8 @@ from tickwork.functions.timeutil import epoch_micros, seconds_between, whole_sec
 from tickwork.operators.running import running
 
 RUN = ["proc_name", "run_id"]
+#: Widths of the time buckets in which runs meet attempts, in microseconds: a minute to three weeks.
+BUCKETS = [60_000_000 * 8**k for k in range(6)]
 
 
 def _kind(k: str):
@@ -113,25 +115,28 @@ def _rank_key(started, jkey, run_ts):
                     (-epoch_micros(run_ts)).alias("k_run"), jkey.alias("jkey"), run_ts.alias("run_ts"))
 
 
-def attempt_step_match(summary: DataFrame, attempts: DataFrame, rules: DataFrame, bucket: str = "hour") -> DataFrame:
+def attempt_step_match(summary: DataFrame, attempts: DataFrame, rules: DataFrame) -> DataFrame:
     """For each started run, the attempt of a rule with the same procedure that was running
     when the run started (attempt start <= run start <= attempt end, or not ended), latest
     start first, ties to smaller jkey then run_ts; NULLs when none.
 
-    Finished attempts are expanded over the time buckets they span and equi-joined with runs
-    on (procedure, bucket). Unfinished attempts stay candidates for every later run, so
-    they are matched as-of: a running max per procedure, taken minute by minute.
+    Runs meet finished attempts in time buckets. An attempt goes into buckets no narrower than it is long, and no wider
+    than eight times that or a minute, so a run only meets attempts that ran around its start. Unfinished attempts stay
+    candidates for every later run, so they are matched as-of: a running max per procedure, taken minute by minute.
     """
     runs = summary.filter(F.col("started_at").isNotNull()).select(*RUN, F.col("started_at").alias("rs"))
     att = (attempts.join(rules.select(F.col("jid").alias("jkey"), norm(F.col("sp_name")).alias("proc_name")), "jkey")
            .filter(F.col("proc_name").isNotNull()))
     key = _rank_key(F.col("started_at"), F.col("jkey"), F.col("run_ts"))
 
+    start, end = epoch_micros(F.col("started_at")), epoch_micros(F.col("ended_at"))
+    wide_enough = F.filter(F.array(*map(F.lit, BUCKETS)), lambda w: w >= end - start)
     fin = (att.filter(F.col("ended_at").isNotNull() & (F.col("ended_at") >= F.col("started_at")))
-           .select("proc_name", "started_at", "ended_at", key.alias("k"),
-                   F.explode(F.sequence(F.date_trunc(bucket, "started_at"), F.date_trunc(bucket, "ended_at"),
-                                        F.expr(f"INTERVAL 1 {bucket.upper()}"))).alias("b")))
-    best_fin = (runs.withColumn("b", F.date_trunc(bucket, "rs")).join(fin, ["proc_name", "b"])
+           .withColumn("width", F.coalesce(F.get(wide_enough, 0), F.lit(BUCKETS[-1])))
+           .select("proc_name", "started_at", "ended_at", key.alias("k"), "width",
+                   F.explode(F.sequence(F.floor(start / F.col("width")), F.floor(end / F.col("width")))).alias("b")))
+    buckets = F.explode(F.array(*(F.struct(F.lit(w).alias("width"), F.floor(epoch_micros(F.col("rs")) / F.lit(w)).alias("b")) for w in BUCKETS)))
+    best_fin = (runs.withColumn("bucket", buckets).select(*RUN, "rs", "bucket.*").join(fin, ["proc_name", "width", "b"])
                 .filter((F.col("started_at") <= F.col("rs")) & (F.col("rs") <= F.col("ended_at")))
                 .groupBy(*RUN).agg(F.max("k").alias("k_fin")))
 

@@ -41,6 +41,11 @@ def procedure_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planstats.procedure_overlaps(occurrences(spark, tables_dir))
 
 
+def redundant_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules that can be deleted, as another one starts the same procedure at all their times."""
+    return planstats.redundant_rules(occurrences(spark, tables_dir))
+
+
 def _due(spark: SparkSession, tables_dir: str) -> DataFrame:
     return du.due_at(occurrences(spark, tables_dir), inputs.ticks(spark, tables_dir), LOOKBACK_MINUTES)
 

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwork.operators import expand, runlog, runstats, workers
+from tickwork.operators import durations, expand, runlog, runstats, workers
+from tickwork.operators.keys import assign_keys
 from tickwork.operators.rules import apply_defaults
 from tickwork.plans import inputs
 from tickwork.plans.inputs import AS_OF, LOOKBACK_MINUTES, PLAN_END, PLAN_START
@@ -187,3 +188,21 @@ def plan_drift_report(spark: SparkSession, tables_dir: str, new_raw_rules: DataF
     """Per rule, the slots a rebuild from changed rules keeps, adds and removes, to review
     a rules change before it goes live."""
     return runlog.drift_by_rule(rebuild_report(spark, tables_dir, new_raw_rules, as_of))
+
+
+def hung_runs(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Runs still open at as_of, each with the share of its rule's runs that take even longer."""
+    return durations.hung_runs(inputs.attempts(spark, tables_dir), as_of)
+
+
+def run_time_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule, when its run time changed for good, from what to what, and how sure that is."""
+    return durations.run_time_shifts(inputs.attempts(spark, tables_dir))
+
+
+def backfill_queue(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Store (at path, or in a new folder) and return the queue of all runs to repeat after failures, in order."""
+    plan, att, _, stored = _state(spark, tables_dir)
+    repeats = runlog.runs_to_repeat(runlog.plan_vs_log_status(plan, att, stored), plan)
+    queue = assign_keys(repeats, ["run_ts", "class", "hierarchy", "jkey"], "position")
+    return sinks.write_table(queue.select("position", "jkey", "run_ts", "reason", "caused_by"), path or f"{workspace(spark, 'backfill')}/queue")
