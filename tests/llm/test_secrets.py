@@ -45,9 +45,9 @@ def model(spark):
 
 
 def test_held_out_findings(spark, model):
-    docs = spark.createDataFrame([(i, *text(i)) for i in range(1000, 1400)] + [(1, None, 0)], "doc_id int, text string, probability int")
+    docs = spark.createDataFrame([(i, *text(i), i) for i in range(1000, 1400)] + [(1, None, 0, 0)], "doc_id int, text string, probability int, length int")
     rows = scan(docs, *model).collect()
-    assert len(rows) == 400
+    assert len(rows) == 400 and all(r.length == r.doc_id and 0 <= r.probability <= 1 for r in rows)
     assert sum(r.is_secret == (r.doc_id % 4 < 2) for r in rows) / len(rows) > 0.95
     assert scan(docs.limit(0), *model).count() == 0
 

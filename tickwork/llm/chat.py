@@ -117,14 +117,16 @@ def pack_conversations(turns: DataFrame, max_tokens: int = 32_768, max_conversat
     conversations: each conv_id with its last turn's node.
 
     Turns are in the order of turn (null first), then role and text, and repeated rows are repeated turns. A null role or text is
-    empty. Rows without a conv_id form one conversation. Control strings inside a text are escaped.
+    empty. Rows without a conv_id are conversations of
+    their own, equal ones together. Control strings inside a text are escaped.
 
     Conversations are sorted by their turns over the whole cluster, so those that share a beginning meet, while one
     very common beginning is still spread over many tasks. Where a pack is full, the next one repeats the turns that
     it needs. A conversation of over max_tokens has a pack of its own.
     """
     text = lambda c: F.coalesce(F.col(c), F.lit(""))
-    whole = (turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", text("role").alias("role"), text("text").alias("text")))).alias("turns"))
+    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
+    whole = (turns.groupBy("conv_id", alone.alias("alone")).agg(F.array_sort(F.collect_list(F.struct("turn", text("role").alias("role"), text("text").alias("text")))).alias("turns"))
              .withColumn("path", F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"]))))
     ordered = whole.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").select("conv_id", "turns")
 

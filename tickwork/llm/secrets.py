@@ -31,6 +31,8 @@ NAMED = rf"(?i)({_LEAD})({_NAMED})|{_IN_URL}"
 #: Stand around named values while a text is taken apart.
 _OPEN, _CLOSE = "\x01", "\x02"
 
+#: What candidates adds to the columns of docs.
+CANDIDATE = ["at", "around", "lead", "before", "after", "value"]
 FEATURES = ["length", "digits", "capitals", "transitions", "variety", "dictionary", "slashes", "dots", "in_path", "in_address", "assigned", "quoted",
             "words_for", "words_against", "punctuation", "spaces", "in_url"]
 
@@ -52,8 +54,7 @@ def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     length; a named value in quotes counts as one word. Null and empty texts have no candidates; a candidate that stands
     in a text twice is given twice.
     """
-    added = ["at", "around", "lead", "before", "after", "value"]
-    kept = [c for c in docs.columns if c not in {text, *added}]
+    kept = [c for c in docs.columns if c not in {text, *CANDIDATE}]
     plain = lambda c: F.translate(c, _OPEN + _CLOSE, "")
     marked = F.regexp_replace(plain(F.col(text)), NAMED, f"$1$3{_OPEN}$2$4{_CLOSE}")
     pieces = F.regexp_extract_all(marked, F.lit(rf"^(?=\s)|(?:[^\s{_OPEN}]++|{_OPEN}[^{_CLOSE}]*+{_CLOSE})++"), F.lit(0))
@@ -71,7 +72,7 @@ def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
             .select(*kept, "words", places.alias("places"))
             .select(*kept, F.explode(F.transform("places", beside)).alias("found")).select(*kept, "found.*")
             .withColumn("around", plain(F.col("_marked")))
-            .withColumn("found", F.explode(F.concat(named, runs))).select("*", "found.*").select(*kept, *added))
+            .withColumn("found", F.explode(F.concat(named, runs))).select("*", "found.*").select(*kept, *CANDIDATE))
 
 
 def with_features(found: DataFrame, words: list[str]) -> DataFrame:
@@ -106,9 +107,10 @@ def masked(value: Column) -> Column:
 
 
 def scan(docs: DataFrame, model: PipelineModel, words: list[str], text: str = "text") -> DataFrame:
-    """The candidates in docs with probability (of being a credential) and is_secret (at least one half)."""
-    found = candidates(docs, text)
-    inputs = {"probability", "rawPrediction", "prediction", "features", "is_secret", *FEATURES}
-    found = found.drop(*inputs)
-    judged = model.transform(with_features(found, words)).withColumn("chance", vector_to_array("probability")[1])
-    return judged.select(*found.columns, F.col("chance").alias("probability"), (F.col("chance") >= 0.5).alias("is_secret"))
+    """The candidates in docs with probability (of being a credential) and is_secret (at least one half). Columns of docs
+    that have the name of an added one are replaced; all others stay, but for the text."""
+    own = {c: f"_own_{i}" for i, c in enumerate(docs.columns)}  # so that none clashes with a feature
+    judged = model.transform(with_features(candidates(docs.withColumnsRenamed(own), own[text]), words))
+    chance = vector_to_array("probability")[1]
+    kept = [F.col(a).alias(c) for c, a in own.items() if c not in {text, *CANDIDATE, "probability", "is_secret"}]
+    return judged.select(*kept, *CANDIDATE, chance.alias("probability"), (chance >= 0.5).alias("is_secret"))
