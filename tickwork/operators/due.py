@@ -24,15 +24,16 @@ def _bucket(ts, width: int):
     return F.floor(epoch_minutes(ts) / F.lit(width)).cast("long")
 
 
-def due_at(plan: DataFrame, ticks: DataFrame, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
-    """tick, jkey, run_ts, class, hierarchy for every tick and planned run with
+def due_at(plan: DataFrame, ticks: DataFrame, lookback_minutes: int = LOOKBACK_MINUTES,
+           keep: tuple[str, ...] = ("class", "hierarchy")) -> DataFrame:
+    """tick, jkey, run_ts and the columns to keep for every tick and planned run with
     tick - lookback <= run_ts <= tick (full timestamps, so windows cross midnight)."""
     w = lookback_minutes
-    runs = plan.select("jkey", "run_ts", "class", "hierarchy", _bucket(F.col("run_ts"), w).alias("_b"))
+    runs = plan.select("jkey", "run_ts", *keep, _bucket(F.col("run_ts"), w).alias("_b"))
     probes = ticks.select("tick", F.explode(F.array(_bucket(F.col("tick"), w), _bucket(F.col("tick"), w) - 1)).alias("_b"))
     return (runs.join(probes, "_b")
             .filter(F.col("run_ts").between(plus_minutes(F.col("tick"), -w), F.col("tick")))
-            .select("tick", "jkey", "run_ts", "class", "hierarchy"))
+            .select("tick", "jkey", "run_ts", *keep))
 
 
 def due_counts(due: DataFrame, ticks: DataFrame) -> DataFrame:
