@@ -1,5 +1,6 @@
 """Labels the classifier never saw are met, and sites with few documents follow the whole."""
 
+import math
 import os
 
 import pytest
@@ -49,3 +50,34 @@ def test_one_label_only(spark):
     texts = spark.createDataFrame([("some text", 1), (None, 1), ("more", None)], "text string, label int")
     for labelled in (texts, texts.limit(0)):
         assert judge(texts, train(labelled), F.lit("h"), F.lit("p")).filter("quality < 0.5").count() == 0
+
+
+def plain_means(groups, parents):
+    """Posterior means of groups {key: probabilities}, each drawn to its parent's mean."""
+    n = sum(map(len, groups.values()))
+    mean = {k: sum(ps) / len(ps) for k, ps in groups.items()}
+    chance = {k: sum((p - mean[k]) ** 2 for p in ps) / len(ps) ** 2 for k, ps in groups.items()}
+    between = sum(len(ps) * ((mean[k] - parents[k]) ** 2 - chance[k]) for k, ps in groups.items()) / n
+    within = sum(len(ps) * parents[k] * (1 - parents[k]) for k, ps in groups.items()) / n
+    strength = min(1e6, max(1.0, within / max(between, 1e-9) - 1))
+    return {k: (sum(ps) + strength * parents[k]) / (len(ps) + strength) for k, ps in groups.items()}
+
+
+def test_posterior_means_equal_a_plain_computation(tables, model):
+    texts = [r.text for r in tables[0].orderBy("doc_id").limit(120).collect()]
+    rows = [(t, f"h{i % 2 + i % 3}", f"p{i % 4}") for i, t in enumerate(texts)] + [("!!! $$$ " * 9, "h9", None)] * 5
+    docs = tables[0].sparkSession.createDataFrame(rows, "text string, host string, path string")
+    got = judge(docs, model, F.col("host"), F.col("path")).collect()
+    chance = lambda x: 1 / (1 + math.exp(-x))
+    hosts, paths = {}, {}
+    for r in got:
+        hosts.setdefault(r.host, []).append(chance(r.evidence))
+        paths.setdefault((r.host, r.path), []).append(chance(r.evidence))
+    whole = sum(map(sum, hosts.values())) / len(got)
+    by_host = plain_means(hosts, dict.fromkeys(hosts, whole))
+    by_path = plain_means(paths, {k: by_host[k[0]] for k in paths})
+    odds = lambda x: math.log(max(x, 1e-4) / max(1 - x, 1e-4))
+    for r in got:
+        path = by_path[r.host, r.path]
+        assert (r.host_quality, r.path_quality) == pytest.approx((by_host[r.host], path))
+        assert r.quality == pytest.approx(chance(r.evidence + odds(path) - odds(whole)))

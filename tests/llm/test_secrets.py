@@ -3,10 +3,11 @@
 All credentials here are made up for the tests."""
 
 import hashlib
+import re
 
 import pytest
 
-from tickwork.llm.secrets import candidates, dictionary, scan, train
+from tickwork.llm.secrets import candidates, dictionary, scan, train, with_features
 
 
 def value(i):
@@ -55,3 +56,24 @@ def test_held_out_findings(spark, model):
 def test_dictionary_counts_all_texts(spark):
     docs = spark.createDataFrame([("Word other word, abc",), ("word also",), (None,)], "text string")
     assert dictionary(docs, size=2) == ["word", "also"]
+
+
+def test_features_equal_a_plain_computation(spark):
+    texts = ['the token = "Ab3-word/Cd9.x_Word" y', "commit 0a1b2c3d4e5f6a7b8c9d", "see https://me:p4ss.Word@example.org/a", "a/b/wordother12345678.txt",
+             'passphrase: "other word 12"', "sha256: AAAABBBBCCCC1111", "password=x"]
+    found = candidates(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = with_features(found, ["word", "other"]).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        v, lead = r.value, " ".join([r.before, r.lead])
+        share = lambda test: sum(map(test, v)) / len(v)
+        kind = lambda c: "d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else None
+        changes = sum(None not in (kind(a), kind(b)) and kind(a) != kind(b) for a, b in zip(v, v[1:]))
+        known = sum(len(w) for w in re.findall("[a-z]{4,}", v.lower()) if w in ("word", "other"))
+        want = {"length": len(v), "digits": share(str.isdigit), "capitals": share(str.isupper), "transitions": changes / len(v),
+                "variety": len(set(v)) / len(v), "dictionary": known / len(v), "slashes": v.count("/") / len(v), "dots": v.count(".") / len(v),
+                "punctuation": share(lambda c: not c.isalnum() and not c.isspace()), "spaces": share(str.isspace),
+                "in_address": "@" in r.around, "assigned": lead.rstrip(" \"'").endswith(("=", ":")),
+                "words_for": any(w in lead.lower() for w in ("token", "pass")), "words_against": any(w in lead for w in ("commit", "sha")),
+                "in_url": "://me:" in lead}
+        assert {k: r[k] for k in want} == pytest.approx({k: float(x) for k, x in want.items()}), v
