@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.operators import calendar as cal
-from tickwork.operators import expand, rules as rl
+from tickwork.operators import expand, recover, rules as rl
 from tickwork.operators.keys import assign_keys
 from tickwork.plans import inputs
 from tickwork.plans.inputs import PLAN_END, PLAN_START
@@ -163,6 +163,17 @@ def plan_by_rule_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return expand.plan_by_version(inputs.raw(spark, tables_dir, "rule_versions"), _rolls(spark, tables_dir, pr), pr)
 
 
+def recover_rules(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Rebuild lost rules from the runs sent to workers. The rules found are stored as a rules table at path (a new folder,
+    if none is given), beside the report that is returned."""
+    pr = _plan_range()
+    ws = path or workspace(spark, "recovered")
+    items = sinks.write_table(recover.day_items(spark, _rolls(spark, tables_dir, pr), pr), f"{ws}/day_items")
+    report = sinks.write_table(recover.recover_rules(inputs.dispatches(spark, tables_dir), items, pr), f"{ws}/report")
+    sinks.write_table(recover.as_rules(report), f"{ws}/job_rules")
+    return report
+
+
 def holiday_shifted_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     pr = _plan_range()
     return expand.holiday_shifted_runs(inputs.rules(spark, tables_dir), _rolls(spark, tables_dir, pr), pr)
