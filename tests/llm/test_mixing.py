@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickwork.llm.mixing import byte_tokens, document_dimensions, mixed_sample, rake, sample_to_shares, topic
+from tickwork.llm.mixing import byte_tokens, document_dimensions, exact_sum, mixed_sample, rake, sample_to_shares, topic
 
 
 def by_hand(table, rows, columns, sweeps=200):
@@ -24,6 +24,11 @@ def test_rake_equals_dense_fitting(spark):
     assert all(got[f"r{i}", f"c{j}"] == pytest.approx(v, abs=1e-5) for (i, j), v in np.ndenumerate(want))
 
 
+def test_sums_do_not_depend_on_the_order_of_rows(spark):
+    for values in ([1e16, 1.0, 1.0], [1.0, 1.0, 1e16]):
+        assert spark.createDataFrame([(v,) for v in values], "w double").coalesce(1).agg(exact_sum("w")).first()[0] == 1e16 + 2
+
+
 def test_sample_meets_targets(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "'one two three' AS text", "if(id % 3 = 0, 'big', concat('s', id % 5)) AS source",
                                           "if(id % 7 = 0, null, 'en') AS lang", "'x' AS rate")

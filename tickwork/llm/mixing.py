@@ -31,11 +31,16 @@ def byte_tokens(text: str = "text") -> Column:
     return F.ceil(F.octet_length(F.coalesce(F.col(text), F.lit(""))) / 4)
 
 
+def exact_sum(c: str) -> Column:
+    """Sum of doubles up to 1e20 that is the same in whichever order the rows come."""
+    return F.sum(F.col(c).cast("decimal(38,18)")).cast("double")
+
+
 def tempered_shares(cells: DataFrame, dimension: str, power: float) -> DataFrame:
     """Target shares (value, share) in proportion to each value's tokens to the given power. Under 1, large values
     give way to small ones; 1 keeps the shares as they are."""
-    sums = cells.groupBy(F.col(dimension).alias("value")).agg(F.pow(F.sum("weight"), F.lit(power)).alias("share"))
-    whole = sums.agg(F.sum("share")).first()[0] or 1.0
+    sums = cells.groupBy(F.col(dimension).alias("value")).agg(F.pow(exact_sum("weight"), F.lit(power)).alias("share"))
+    whole = sums.agg(exact_sum("share")).first()[0] or 1.0
     return sums.select("value", (F.col("share") / whole).alias("share"))
 
 
@@ -50,12 +55,12 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
 
     Every step is a small aggregate and a join, so the cells may be too many for one machine.
     """
-    whole = cells.agg(F.sum("weight")).first()[0] or 0.0
-    goals = {d: stored(t.groupBy("value").agg((F.sum("share") * whole).alias("goal")), "targets") for d, t in targets.items()}
+    whole = cells.agg(exact_sum("weight")).first()[0] or 0.0
+    goals = {d: stored(t.groupBy("value").agg((exact_sum("share") * whole).alias("goal")), "targets") for d, t in targets.items()}
     for _ in range(max_sweeps):
         gap = F.lit(0.0)
         for d, goal in goals.items():
-            sums = cells.groupBy(F.col(d).alias("value")).agg(F.sum("weight").alias("now"))
+            sums = cells.groupBy(F.col(d).alias("value")).agg(exact_sum("weight").alias("now"))
             factor = (sums.join(goal, "value", "left")
                       .select(F.col("value").alias("_value"), F.when((F.col("now") > 0) & F.col("goal").isNotNull(), F.col("goal") / F.col("now"))
                               .otherwise(0.0).alias("_factor")))
